@@ -1,0 +1,3 @@
+SELECT date_key, full_date, day_of_month, day_of_week, day_of_week_num, week_of_year, month_name,
+       month_num, quarter, year, year_month, year_quarter, is_weekend
+FROM dim_date

@@ -21,6 +21,9 @@ EXPORT_SCHEMA = StructType([StructField(c, StringType(), True) for c in EXPORT_C
 STAGING_SCHEMA = StructType([StructField(c, StringType(), True) for c in STAGING_COLUMNS])
 
 # CSV dialect of the export: RFC 4180 quoting with doubled quotes, UTF-8.
+# An empty unquoted field is NULL and a quoted empty field is empty text:
+# the parser hands back ``nullValue`` for the former and ``emptyValue``
+# for the latter, so ``nullValue`` is a NUL character no export contains.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -28,7 +31,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
