@@ -143,7 +143,8 @@ def dim_product(sales: DataFrame) -> DataFrame:
         round_ratio(F.col("price_sum"), F.col("chosen_lines"), 2, num_scale=2)
         .cast(DecimalType(10, 2)).alias("avg_unit_price"),
     )
-    keyed = number_rows(priced, [F.col("stock_code").asc()], "product_key")
+    # A line without a stock code is numbered last, after every real code.
+    keyed = number_rows(priced, [F.col("stock_code").asc_nulls_last()], "product_key")
     return keyed.select("product_key", "stock_code", "description", "avg_unit_price")
 
 
