@@ -51,25 +51,26 @@ def parse_price(c: Column | str) -> Column:
 def parse_invoice_time(c: Column | str) -> Column:
     """Invoice time as timestamp_ntz from either export layout.
 
-    The parts are pulled out with regular expressions and assembled with
-    ``try_make_timestamp_ntz``, which rejects impossible calendar days
-    and does not depend on the session time zone.
+    One anchored match picks the layout; the parts are then taken by
+    fixed position (ISO) or by one split (month-first layout) and
+    assembled with ``try_make_timestamp_ntz``, which rejects impossible
+    calendar days and does not depend on the session time zone.
     """
     c = _col(c)
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(c, pattern, idx).cast("int")
+    def num(part: Column) -> Column:
+        return part.cast("int")
 
     iso = F.try_make_timestamp_ntz(
-        part(ISO_TIME_PATTERN, 1), part(ISO_TIME_PATTERN, 2), part(ISO_TIME_PATTERN, 3),
-        part(ISO_TIME_PATTERN, 4), part(ISO_TIME_PATTERN, 5), part(ISO_TIME_PATTERN, 6),
+        num(F.substring(c, 1, 4)), num(F.substring(c, 6, 2)), num(F.substring(c, 9, 2)),
+        num(F.substring(c, 12, 2)), num(F.substring(c, 15, 2)), num(F.substring(c, 18, 2)),
     )
+    parts = F.split(c, "[/ :]")
     us = F.try_make_timestamp_ntz(
-        part(US_TIME_PATTERN, 3), part(US_TIME_PATTERN, 1), part(US_TIME_PATTERN, 2),
-        part(US_TIME_PATTERN, 4), part(US_TIME_PATTERN, 5), F.lit(0),
+        num(parts[2]), num(parts[0]), num(parts[1]), num(parts[3]), num(parts[4]), F.lit(0),
     )
     # make_timestamp rolls second 60 into the next minute; the export never writes it.
-    iso_ok = c.rlike(ISO_TIME_PATTERN) & (part(ISO_TIME_PATTERN, 6) < 60)
+    iso_ok = c.rlike(ISO_TIME_PATTERN) & (num(F.substring(c, 18, 2)) < 60)
     return F.when(iso_ok, iso).when(c.rlike(US_TIME_PATTERN), us)
 
 

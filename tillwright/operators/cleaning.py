@@ -38,9 +38,14 @@ def rule_columns() -> dict[str, Column]:
 
 
 def passes_rules() -> Column:
+    """Keep-condition over columns added by :func:`rule_columns`."""
     return ~(F.col("missing_customer") | F.col("bad_price") | F.col("bad_quantity") | F.col("bad_date"))
 
 
+def _rules_hold(rules: dict[str, Column]) -> Column:
+    return ~(rules["missing_customer"] | rules["bad_price"] | rules["bad_quantity"] | rules["bad_date"])
+
+
 def clean_transactions(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed invoice lines: drop lines that fail a rule, derive total and cancellation flag.
 
@@ -50,21 +55,32 @@ def clean_transactions(staging: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     Identifiers are trimmed of trailing spaces, upper-cased and cut to
     width; description and country keep their case.  Repeated lines stay.
     ``keep`` names staging columns to carry through (e.g. ``source_file``).
+
+    Each line is typed once into a struct together with its keep flag,
+    and ``inline`` emits the struct only when the flag holds.  A plain
+    filter would be pushed below the typing projection and parse every
+    value twice.
     """
-    flagged = staging.withColumns(rule_columns())
-    qty = F.col("_qty")
-    price = F.col("_price")
-    return flagged.where(passes_rules()).select(
+    rules = rule_columns()
+    line = F.struct(
         clean_code("invoice", 10).alias("invoice_no"),
         clean_code("stock_code", 20).alias("stock_code"),
         clean_text("description", 255).alias("description"),
-        qty.alias("quantity"),
-        F.col("_when").alias("invoice_date"),
-        price.alias("unit_price"),
+        rules["_qty"].alias("quantity"),
+        rules["_when"].alias("invoice_date"),
+        rules["_price"].alias("unit_price"),
         clean_code("customer_id", 10).alias("customer_id"),
         clean_text("country", 50).alias("country"),
-        (qty * price).cast(DecimalType(21, 2)).alias("line_total"),
-        starts_with_c(clean_code("invoice", 10)).cast("int").alias("is_cancellation"),
+        *[F.col(k) for k in keep],
+        _rules_hold(rules).alias("_keep"),
+    )
+    typed = staging.select(line.alias("_line")).select(
+        F.inline(F.when(F.col("_line._keep"), F.array("_line"))))
+    return typed.select(
+        "invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price",
+        "customer_id", "country",
+        (F.col("quantity") * F.col("unit_price")).cast(DecimalType(21, 2)).alias("line_total"),
+        starts_with_c("invoice_no").cast("int").alias("is_cancellation"),
         *keep,
     )
 
