@@ -5,8 +5,8 @@ every row into one task.  Here the rows are range-partitioned on the
 full sort key (tie-breakers included), sorted within each partition and
 stamped with ``monotonically_increasing_id``, whose upper bits are the
 partition index and lower bits the position inside it.  That result is
-checkpointed, because range bounds come from sampling and a recomputation
-could move rows between partitions.  A per-partition row count, at most
+stored (see :func:`freeze`), because range bounds come from sampling and
+a recomputation could move rows between partitions.  A per-partition row count, at most
 one row per partition, then gives each partition its offset.
 
 The offsets table has exactly as many rows as there are range
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.sources.sinks import shared_folder
+from tillwright.sources.sinks import new_folder
 
 _POS = "_tw_pos"
 _PART = "_tw_part"
@@ -36,9 +36,15 @@ def _partition_count(df: DataFrame, requested: int | None) -> int:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's reliable checkpoint folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet in the shared folder and read it back.
+
+    The stored copy cuts the lineage like a checkpoint, but is written
+    compressed and column by column, which is several times cheaper than
+    serialising rows.
+    """
+    path = new_folder(df.sparkSession, "frozen")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str,

@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.parsing import parse_invoice_time
 from tillwright.operators.cleaning import passes_rules, rule_columns
 from tillwright.operators.star import (
     Star, chosen_descriptions, customer_country, product_description_groups,
@@ -61,7 +60,7 @@ def landing_file_profile(staging: DataFrame) -> DataFrame:
     file's day.
     """
     flagged = staging.withColumns(rule_columns()).withColumn("_day", file_day())
-    when = parse_invoice_time("invoice_date")
+    when = F.col("_when")
     return flagged.groupBy("source_file").agg(
         F.first("_day").alias("file_day"),
         F.count(F.lit(1)).alias("line_count"),
