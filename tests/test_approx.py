@@ -69,3 +69,18 @@ def test_approximate_rfm_scores_follow_values(spark, data_root):
     assert all(len(s) == 1 for s in by_value.values())
     mono = sorted(rows, key=lambda r: r.monetary)
     assert all(a.m_score <= b.m_score for a, b in zip(mono, mono[1:]))
+
+
+def test_segment_transitions_add_up(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    migration = jobs.rfm_segment_migration(spark, data_dir).collect()
+    matrix = jobs.segment_transition_matrix(spark, data_dir).collect()
+    assert sum(r.customers for r in matrix) == len(migration)
+    pairs = {}
+    for r in migration:
+        pairs[(r.segment_before, r.segment_after)] = pairs.get((r.segment_before, r.segment_after), 0) + 1
+    assert {(r.segment_before, r.segment_after): r.customers for r in matrix} == pairs
+    starts = {}
+    for r in matrix:
+        starts[r.segment_before] = starts.get(r.segment_before, 0.0) + r.share_of_starting_segment
+    assert all(abs(v - 1.0) < 1e-9 for v in starts.values())

@@ -184,6 +184,21 @@ def rfm_segment_migration(star: Star, rules: DataFrame, as_of_1: str = "2010-12-
         "customer_id", "segment_before", "segment_after")
 
 
+def segment_transition_matrix(migration: DataFrame) -> DataFrame:
+    """Customers per (segment at the first date, segment at the second date).
+
+    ``segment_before`` is NULL for customers who had not bought yet; the
+    share is of the customers in the same starting segment.
+    """
+    cells = migration.groupBy("segment_before", "segment_after").agg(
+        F.count(F.lit(1)).alias("customers"))
+    starting = cells.groupBy(F.col("segment_before").alias("_start")).agg(
+        F.sum("customers").alias("_from"))
+    joined = cells.join(F.broadcast(starting), F.col("segment_before").eqNullSafe(F.col("_start")))
+    return joined.select("segment_before", "segment_after", "customers",
+                         (F.col("customers") / F.col("_from")).alias("share_of_starting_segment"))
+
+
 def top_products_by_month(star: Star, n: int = 10) -> DataFrame:
     """The ``n`` best products by revenue in every month (ties by product key).
 

@@ -367,6 +367,11 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.rfm_segment_migration(warehouse(spark, data_dir), segment_rules(spark, data_dir))
 
 
+def segment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved from each RFM segment to each other between the two dates."""
+    return dashboard.segment_transition_matrix(rfm_segment_migration(spark, data_dir))
+
+
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_products_by_month(warehouse(spark, data_dir), n=10)
 
