@@ -39,8 +39,10 @@ def validate_keys(star: Star) -> DataFrame:
 def duplicate_lines(staging: DataFrame) -> DataFrame:
     """Raw lines exported more than once (all eight export fields equal, NULLs equal).
 
-    Grouping on the whole line spreads even a frequently repeated line's
-    copies only as far as their count, which is what is reported.
+    Copies of a line are first combined map-side per file, so even a line
+    repeated across a large share of the feed reaches the shuffle as one
+    row per task and file.  (Hash-partitioning on the line first would
+    save one shuffle but send every copy of such a line to one task.)
     """
     return staging.groupBy(*EXPORT_COLUMNS).agg(
         F.count(F.lit(1)).alias("occurrences"),
