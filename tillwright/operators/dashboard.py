@@ -15,7 +15,7 @@ from tillwright.operators.reports import pareto_of, rfm_segment_distribution
 from tillwright.operators.star import Star
 from tillwright.operators.totals import MONEY, attach_scalars, sales_totals
 from tillwright.operators.views import (
-    cohort_retention, dated_fact, fact_month_index, rfm_scores,
+    cohort_retention, dated_fact, fact_day, fact_month_index, rfm_scores,
 )
 
 
@@ -284,3 +284,40 @@ def product_pareto_by_country(star: Star, threshold: int = 80) -> DataFrame:
         F.coalesce("total_products", F.lit(0)).cast("long").alias("total_products"),
         "pct_of_products")
 
+
+def lapsed_customers(star: Star, factor: float = 3.0, min_purchase_days: int = 3) -> DataFrame:
+    """Customers overdue against their own buying rhythm, for win-back lists.
+
+    A customer's rhythm is the median number of days between consecutive
+    days on which they bought (exact, the mean of the two middle gaps for
+    an even count).  Days since the last purchase are counted to the
+    latest sale day in the data, as recency is.  A customer is listed
+    when that exceeds ``factor`` times the median gap; only customers
+    with at least ``min_purchase_days`` purchase days (so at least two
+    gaps) are judged.
+
+    Lines are first reduced to distinct (customer, day) pairs, combined
+    map-side, so the per-customer gap window holds at most one row per
+    calendar day however many lines a customer has.
+    """
+    days = star.fact_sales.select("customer_key", "date_key").distinct()
+    latest = days.agg(F.max("date_key").alias("_latest_key"))
+    w = Window.partitionBy("customer_key").orderBy("date_key")
+    gaps = days.withColumn("_day", fact_day()).withColumn(
+        "_gap", F.datediff("_day", F.lag("_day").over(w)))
+    rhythm = gaps.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.max("_day").alias("last_purchase_day"),
+        F.median("_gap").cast("double").alias("median_gap_days"),
+    ).where(F.col("purchase_days") >= min_purchase_days)
+    judged = attach_scalars(rhythm, latest).withColumn(
+        "days_since_last", F.datediff(fact_day("_latest_key"), "last_purchase_day"))
+    lapsed = judged.where(F.col("days_since_last") > F.lit(factor) * F.col("median_gap_days"))
+    customers = star.dim_customer.select("customer_key", "customer_id", "country")
+    return lapsed.join(customers, "customer_key").select(
+        "customer_key", "customer_id", "country",
+        F.col("purchase_days").cast("long").alias("purchase_days"),
+        "last_purchase_day", "median_gap_days",
+        F.col("days_since_last").cast("int").alias("days_since_last"),
+        (F.col("days_since_last") / F.col("median_gap_days")).alias("overdue_ratio"),
+    )

@@ -372,6 +372,11 @@ def segment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.segment_transition_matrix(rfm_segment_migration(spark, data_dir))
 
 
+def lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose silence exceeds three times their median gap between purchase days."""
+    return dashboard.lapsed_customers(warehouse(spark, data_dir))
+
+
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_products_by_month(warehouse(spark, data_dir), n=10)
 
