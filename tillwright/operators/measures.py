@@ -289,7 +289,10 @@ def _segment_share(ctx: MeasureContext) -> DataFrame:
     num = ctx.fact()
     num = num.groupBy(*ctx.names).agg(F.sum("line_total").alias("_rev"))
     den = ctx.fact(ignore=("rfm_scores",)).groupBy(*keys).agg(F.sum("line_total").alias("_all"))
-    joined = num.join(F.broadcast(den), keys) if keys else num.join(F.broadcast(den), how="cross")
+    # Grouped by caller-chosen attributes the denominator has no fixed size,
+    # so it is joined plainly: adaptive execution broadcasts it only when the
+    # measured shuffle output is small.  Without keys it is one row.
+    joined = num.join(den, keys) if keys else num.join(F.broadcast(den), how="cross")
     return joined.select(*ctx.names, divide_or_zero("_rev", "_all").alias("segment_revenue_share"))
 
 
