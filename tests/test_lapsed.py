@@ -25,7 +25,7 @@ LINES = [
     line("8", "2011-03-01", "8"),
     # A cancellation after the latest sale does not move the reference day.
     line("C9", "2011-03-05", "8", quantity="-1"),
-    # Customer 9: only two purchase days, too few to judge.
+    # Customer 9: only two purchase days, too few to assess.
     line("10", "2010-01-01", "9"), line("11", "2010-01-02", "9"),
     # Customer 10: gaps 2 and 7 (median 4.5), 50 days silent: lapsed.
     line("12", "2011-01-01", "10"), line("13", "2011-01-03", "10"), line("14", "2011-01-10", "10"),

@@ -294,7 +294,7 @@ def lapsed_customers(star: Star, factor: float = 3.0, min_purchase_days: int = 3
     latest sale day in the data, as recency is.  A customer is listed
     when that exceeds ``factor`` times the median gap; only customers
     with at least ``min_purchase_days`` purchase days (so at least two
-    gaps) are judged.
+    gaps) are assessed.
 
     Lines are first reduced to distinct (customer, day) pairs, combined
     map-side, so the per-customer gap window holds at most one row per
@@ -310,9 +310,9 @@ def lapsed_customers(star: Star, factor: float = 3.0, min_purchase_days: int = 3
         F.max("_day").alias("last_purchase_day"),
         F.median("_gap").cast("double").alias("median_gap_days"),
     ).where(F.col("purchase_days") >= min_purchase_days)
-    judged = attach_scalars(rhythm, latest).withColumn(
+    assessed = attach_scalars(rhythm, latest).withColumn(
         "days_since_last", F.datediff(fact_day("_latest_key"), "last_purchase_day"))
-    lapsed = judged.where(F.col("days_since_last") > F.lit(factor) * F.col("median_gap_days"))
+    lapsed = assessed.where(F.col("days_since_last") > F.lit(factor) * F.col("median_gap_days"))
     customers = star.dim_customer.select("customer_key", "customer_id", "country")
     return lapsed.join(customers, "customer_key").select(
         "customer_key", "customer_id", "country",
