@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillwright.operators import cleaning, reports, views
+from tillwright.operators import cleaning, dashboard, reports, views
 from tillwright.plans import jobs
 
 
@@ -55,3 +55,16 @@ def test_fact_customer_join_is_not_broadcast_blindly(spark, small_dir):
     star = jobs.warehouse(spark, small_dir)
     text = plan(views.customer_rfm(star.fact_sales))
     assert "HashAggregate" in text
+
+
+def test_lapsed_customers_shuffle_once_by_customer(spark, small_dir):
+    lines = plan(dashboard.lapsed_customers(jobs.warehouse(spark, small_dir))).splitlines()
+    window = next(i for i, line in enumerate(lines) if re.search(r"\bWindow \[", line))
+    median = next(i for i, line in enumerate(lines) if "percentile" in line or "median" in line)
+    # The gap window and the per-customer median share one partitioning.
+    assert median < window and not any("Exchange" in line for line in lines[median:window])
+    # Distinct customer days are combined before their first shuffle.
+    below = lines[window:]
+    first_exchange = next(i for i, line in enumerate(below) if "Exchange hashpartitioning(customer_key" in line
+                          and "date_key" in line)
+    assert any("HashAggregate" in line for line in below[first_exchange + 1:])
