@@ -70,7 +70,7 @@ def forward_backward(scores: np.ndarray, starts: np.ndarray, step: np.ndarray) -
     columns = -(-n // _CHAIN)
     emit = np.ones((columns * _CHAIN, k))
     emit[:n] = _softmax_weights(scores)
-    fresh = np.zeros(columns * _CHAIN, dtype=bool)
+    fresh = np.ones(columns * _CHAIN, dtype=bool)
     fresh[:n] = starts
     emit, fresh = emit.reshape(columns, _CHAIN, k), fresh.reshape(columns, _CHAIN)
     move = np.exp(step - step.max())
