@@ -13,6 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.operators.ordering import freeze
+
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = r"[\x20\x09-\x0D]+"
 
@@ -82,5 +84,5 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns kept."""
-    gone = exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id").distinct()
+    gone = freeze(exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id").distinct())
     return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)

@@ -37,7 +37,9 @@ from pyspark.sql import functions as F
 from tillwright.llm.texts import chunks, texts_of
 from tillwright.operators.ordering import freeze
 
-PARTITION_TOKENS = 1_500_000
+PARTITION_TOKENS = 1_000_000
+#: Tokens that a task gathers before it packs them; more are packed more tightly.
+PACKED_TOKENS = 2_500_000
 #: Pair counts up to this one are discounted by Good-Turing.
 RELIABLE = 5
 #: Part of larger counts that is set free, so that every predecessor has mass for other words.
@@ -58,7 +60,7 @@ class _Words(dict):
     """64-bit hashes of words, remembered for those seen lately; never END."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         h = self[word] = xxhash.xxh64_intdigest(word) or 1
         return h
@@ -87,6 +89,11 @@ def _slices(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(part[order[a]]), order[a:b]
 
 
+def _small(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers in the narrowest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _part_of(values: np.ndarray, parts: int) -> np.ndarray:
     mixed = values.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
     return ((mixed >> np.uint64(32)) % np.uint64(parts)).astype("int64")
@@ -94,24 +101,37 @@ def _part_of(values: np.ndarray, parts: int) -> np.ndarray:
 
 def _tokens(docs: DataFrame, parts: int) -> DataFrame:
     """Word, predecessor, document and training flag of every token, packed by the word's partition."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batch: pa.RecordBatch) -> list[np.ndarray]:
+        texts = [t.lower().split() for t in texts_of(batch)]
+        sizes = np.array([len(t) + 1 for t in texts])
+        word = np.full(sizes.sum(), END, dtype="uint64")
+        inner = np.ones(len(word), dtype=bool)
+        inner[np.cumsum(sizes) - 1] = False
         lookup = _words().__getitem__
+        word[inner] = np.fromiter((lookup(w) for t in texts for w in t), dtype="uint64", count=inner.sum())
+        return [word, sizes, *(batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "train"))]
+
+    def packed(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+        word, sizes, ids, train = map(np.concatenate, zip(*held))
+        before = np.roll(word, 1)
+        doc = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)
+        order = np.argsort(word, kind="stable")
+        rows = []
+        for part, at in _slices(_part_of(word[order], parts)):
+            at = order[at]
+            some, own = np.unique(doc[at], return_inverse=True)
+            rows.append((part, _pack(word[at], before[at], own.astype(doc.dtype), ids[some], train[some])))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "tokens"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
         for batch in chunks(batches):
-            texts = [t.lower().split() for t in texts_of(batch)]
-            sizes = np.array([len(t) + 1 for t in texts])
-            word = np.full(sizes.sum(), END, dtype="uint64")
-            inner = np.ones(len(word), dtype=bool)
-            inner[np.cumsum(sizes) - 1] = False
-            word[inner] = np.fromiter((lookup(w) for t in texts for w in t), dtype="uint64", count=inner.sum())
-            before = np.roll(word, 1)
-            doc = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), sizes)
-            train = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), sizes)
-            rows = []
-            by_word = np.argsort(word, kind="stable")
-            for part, at in _slices(_part_of(word[by_word], parts)):
-                at = by_word[at]
-                rows.append((part, _pack(word[at], before[at], doc[at], train[at])))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "tokens"])
+            held.append(hashed(batch))
+            if sum(len(word) for word, *_ in held) >= PACKED_TOKENS:
+                yield packed(held)
+                held = []
+        if held:
+            yield packed(held)
     return docs.mapInArrow(run, "part long, tokens binary")
 
 
@@ -125,7 +145,9 @@ def _count(parts: int, packed: pd.DataFrame) -> pd.DataFrame:
     The counts of a document's predecessors are those of its own tokens,
     as both are its words and one END; so c(w) stands in for c(h) here.
     """
-    word, before, doc, train = _unpack(packed["tokens"], 4)
+    blobs = (pickle.loads(zstandard.decompress(b)) for b in packed["tokens"])
+    word, before, doc, train = map(np.concatenate, zip(*(
+        (word, before, ids[own], train[own]) for word, before, own, ids, train in blobs)))
     order = np.lexsort((before, word))
     word, before, doc, train = word[order], before[order], doc[order], train[order]
     new_word = np.diff(word, prepend=~word[:1]) != 0
@@ -138,14 +160,14 @@ def _count(parts: int, packed: pd.DataFrame) -> pd.DataFrame:
     old = r > 0
     values = [np.ones(len(c)), c > 0, np.log10(c + 1), np.where(old, np.log10(np.maximum(r, 1) / np.maximum(c, 1)), 0)]
     values += [r == k for k in range(1, RELIABLE + 1)] + [r > RELIABLE, ~old & (c > 0), ~old & (c == 0), np.zeros(len(c))]
-    doc_sums = [v.astype("float32") if i not in (2, 3) else v for i, v in enumerate(_sums(of_doc, len(ids), *values))]
+    doc_sums = [v.astype("float32") if i in (2, 3) else _small(v) for i, v in enumerate(_sums(of_doc, len(ids), *values))]
 
     seen = pairs > 0
     followed, of_history = np.unique(before[new_pair][seen], return_inverse=True)
     times = pairs[seen]
     history = _sums(of_history, len(followed), words[of_word[new_pair]][seen],
                     *(times == k for k in range(1, RELIABLE + 1)), np.where(times > RELIABLE, times, 0))
-    history = [h.astype("int64") for h in history]
+    history = list(map(_small, history))
 
     out: dict[int, list[bytes | None]] = {}
     for part, at in _slices(_part_of(ids, parts)):
@@ -194,7 +216,7 @@ def _free_mass(parts: int, discount: np.ndarray, word_scale: float, packed: pd.D
     value[known] = mass[at[known]]
     ids, of_doc = np.unique(doc, return_inverse=True)
     total = np.bincount(of_doc, value, len(ids))
-    none = np.zeros(len(ids), dtype="float32")
+    none = np.zeros(len(ids), dtype="uint8")
     return pd.DataFrame([(part, _pack(ids[at], *[none[at]] * (_DOC_VALUES - 1), total[at]))
                          for part, at in _slices(_part_of(ids, parts))], columns=["part", "docs"])
 

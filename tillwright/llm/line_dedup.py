@@ -6,8 +6,8 @@ leaves the same words, so the search joins lines on hashes of these
 variants instead of comparing lines with each other.
 
 Two measures keep it small.  A line can only match another if the two
-agree on their first or their last half, so only lines whose half occurs
-again get variants.  And lines with a common variant are not paired up:
+agree outside one third of their words, so only lines whose other two
+thirds occur again get variants.  And lines with a common variant are not paired up:
 each variant keeps the place of its earliest line, which is the only one
 that matters for deciding what to remove.
 """
@@ -31,30 +31,24 @@ def _place(doc_id: Column, line_no: Column) -> Column:
     return shifted * F.lit(_LINES) + line_no.cast("decimal(10,0)")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its words; blank lines have none."""
-    lines = docs.where("doc_id is not null").select(
-        "doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-    words = F.filter(F.split(F.lower("line"), r"\s+"), lambda w: w != "")
-    return lines.select("doc_id", "line_no", "line", words.alias("words"))
-
-
-def _line_id(words: Column) -> tuple[Column, Column]:
-    return F.xxhash64(words), F.hash(words, F.size(words))
+def _words(line: Column) -> Column:
+    """Lower-case words of a line; a blank line has one empty word."""
+    return F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\x0b")), r"\s+")
 
 
-def _half_keys(words: Column, n: Column) -> Column:
-    """Hashes of the first and last half, for partners as long as the line or one word longer or shorter.
+def _part_keys(words: Column, n: Column) -> Column:
+    """Hashes of a line without one third of it, for partners as long as the line or one word longer or shorter.
 
-    With one edit between lines of n and m words, their common prefix and
-    common suffix add up to max(n, m) - 1 words or more, so one of the two
-    has at least (max(n, m) - 1) / 2 words.
+    The longer of two lines one edit apart is cut into three parts.  The
+    words before and after the part with the edit are the same in both, so
+    they share the key that leaves this part out.
     """
     def keys(longer: Column) -> list[Column]:
-        k = F.floor((longer - 1) / 2).cast("int")
-        return [F.xxhash64(F.lit("first"), k, F.slice(words, F.lit(1), k)),
-                F.xxhash64(F.lit("last"), k, F.slice(words, n - k + 1, k))]
-    return F.array_distinct(F.array(*keys(n), *keys(n + 1)))
+        cuts = [F.floor(longer * i / 3).cast("int") for i in range(4)]
+        return [F.xxhash64(longer, F.lit(i), F.slice(words, F.lit(1), a),
+                           F.slice(words, n - (longer - b) + 1, longer - b))
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    return F.array(*keys(n), *keys(n + 1))
 
 
 def _variants(texts: DataFrame) -> DataFrame:
@@ -107,25 +101,27 @@ def repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     ``min_words`` words match only exactly, since one word is too much of
     them; blank lines never match.
     """
-    lines = _lines(docs)
+    lines = docs.where("doc_id is not null").select(
+        "doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
     n = F.size("words")
-    one, two = _line_id(F.col("words"))
-    stored = freeze(lines.where(n > 0).select(
-        "doc_id", "line_no", one.alias("id"), two.alias("id2"),
-        F.when(n >= min_words, _half_keys(F.col("words"), n)).alias("halves")))
-
+    stored = freeze(lines.select("doc_id", "line_no", _words(F.col("line")).alias("words"))
+                    .where(F.col("words")[0] != "")
+                    .select("doc_id", "line_no", F.xxhash64("words").alias("id"), F.hash("words").alias("id2"),
+                            F.when(n >= min_words, _part_keys(F.col("words"), n)).alias("parts")))
     place = _place(F.col("doc_id"), F.col("line_no"))
     distinct = (stored.groupBy("id", "id2")
                 .agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")))
 
-    halves = stored.where("halves is not null").select("id", "halves").dropDuplicates(["id"])
-    halves = freeze(halves.select("id", F.explode("halves").alias("half")))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    candidates = halves.join(shared, "half", "left_semi").select("id").distinct()
-
-    texts = (lines.where(n >= min_words).select(_line_id(F.col("words"))[0].alias("id"), "words")
-             .join(candidates, "id", "left_semi").dropDuplicates(["id"]))
-    texts = freeze(texts.join(distinct.select("id", "place"), "id").select("id", "place", "words"))
+    parts = stored.where("parts is not null").select("id", "doc_id", "line_no", F.explode("parts").alias("part"))
+    shared = freeze(parts.groupBy("part").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                    .where("a <> b").select("part"))
+    candidates = freeze(parts.join(shared, "part", "left_semi").groupBy("id").agg(F.min(place).alias("place")))
+    located = candidates.select(
+        "id", "place", (F.floor(F.col("place") / F.lit(_LINES)) + F.lit(_FIRST_ID)).cast("long").alias("doc_id"),
+        (F.col("place") % F.lit(_LINES)).cast("int").alias("line_no"))
+    texts = docs.select("doc_id", "text").join(located, "doc_id").select(
+        "id", "place", _words(F.get(F.split("text", "\n"), F.col("line_no"))).alias("words"))
+    texts = freeze(texts.where(F.xxhash64("words") == F.col("id")).dropDuplicates(["id"]))
 
     variants = freeze(_variants(texts))
     lacking = F.min(F.when(~F.col("whole"), F.col("place")))
@@ -136,8 +132,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     earlier = (variants.join(firsts, "key").withColumn("partner", partner)
                .where("partner < place").groupBy("id").agg(F.min("partner").alias("partner")))
     other = texts.select(F.col("place").alias("partner"), F.col("words").alias("other"))
-    near = (texts.join(earlier, "id").join(other, "partner")
-            .where(_one_edit_apart(F.col("words"), F.col("other"))).select("id", "partner"))
+    near = freeze(texts.join(earlier, "id").join(other, "partner")
+                  .where(_one_edit_apart(F.col("words"), F.col("other"))).select("id", "partner"))
 
     first = (distinct.join(near, "id", "left").where("n > 1 or partner is not null")
              .select("id", "id2", F.coalesce("partner", "place").alias("first_place")))
@@ -153,11 +149,11 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     ``n_removed``.  Rows that repeat a ``doc_id`` lose the same lines;
     rows without a ``doc_id`` are returned whole.
     """
-    removed = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    joined = docs.select("doc_id", "text").join(removed, "doc_id", "left").withColumns(
-        {"lines": lines, "gone": F.coalesce("gone", F.array().cast("array<int>"))})
-    kept = F.filter("lines", lambda _, i: ~F.array_contains(F.col("gone"), i))
+    removed = freeze(repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")))
+    joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(removed, "doc_id", "left")
+    lines = F.split("text", "\n")
+    kept = F.filter(lines, lambda _, i: ~F.array_contains(F.col("gone"), i))
     return joined.select(
-        "doc_id", F.array_join(kept, "\n").alias("text"),
-        F.size("lines").cast("long").alias("n_lines"), F.size("gone").cast("long").alias("n_removed"))
+        "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.size(lines).cast("long").alias("n_lines"),
+        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))

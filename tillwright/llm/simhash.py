@@ -186,5 +186,5 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """``docs`` with only the first document of each group left, all columns kept."""
-    gone = near_duplicates(docs, words_per_shingle).where("doc_id <> component_id").select("doc_id")
+    gone = freeze(near_duplicates(docs, words_per_shingle).where("doc_id <> component_id").select("doc_id"))
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
