@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import math
 
 from pyspark.sql import functions as F
@@ -63,6 +65,17 @@ def test_approximate_rfm_scores_follow_values(spark, data_root):
     for r in rows:
         e = exact[r.customer_key]
         assert (r.recency_days, r.frequency, r.monetary) == (e.recency_days, e.frequency, e.monetary)
+    # Equal values share a score.  It is the exact score of one of them, unless the value lies
+    # within a hundredth of all customers of the next tile.
+    n = len(rows)
+    for value, score, sign in (("recency_days", "r_score", -1), ("frequency", "f_score", 1), ("monetary", "m_score", 1)):
+        order = sorted(sign * getattr(r, value) for r in rows)
+        ends = [i * (n // 5) + min(i, n % 5) for i in range(6)]
+        for v, s in {(sign * getattr(r, value), getattr(r, score)) for r in rows}:
+            a, b = bisect_left(order, v), bisect_right(order, v)
+            held = [max(0, min(b, hi + 0.01 * n) - max(a, lo - 0.01 * n)) for lo, hi in zip(ends, ends[1:])]
+            most = max(max(0, min(b, hi) - max(a, lo)) for lo, hi in zip(ends, ends[1:]))
+            assert held[s - 1] >= most
     by_value = {}
     for r in rows:
         by_value.setdefault(r.frequency, set()).add(r.f_score)

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillwright.operators import cleaning, dashboard, reports, views
+from tillwright.operators import cleaning, dashboard, measures, reports, views
 from tillwright.plans import jobs
 
 
@@ -51,10 +51,11 @@ def test_relational_queries_stay_in_the_jvm(spark, small_dir):
         assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_fact_customer_join_is_not_broadcast_blindly(spark, small_dir):
+def test_customers_are_never_marked_for_broadcast(spark, small_dir):
     star = jobs.warehouse(spark, small_dir)
-    text = plan(views.customer_rfm(star.fact_sales))
-    assert "HashAggregate" in text
+    by_city = measures.evaluate_measures(star, ["total_revenue"], by=["customer_id"])
+    logical = by_city._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in logical and "strategy=broadcast" not in logical
 
 
 def test_lapsed_customers_shuffle_once_by_customer(spark, small_dir):

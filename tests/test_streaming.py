@@ -139,3 +139,30 @@ def test_incremental_rfm_equals_full_rebuild(spark, folders):
     expected = rfm_scores(star, rules)
     assert rows_match([tuple(r) for r in got.select(*RFM_COLUMNS).collect()],
                       [tuple(r) for r in expected.collect()]) is None
+
+
+GUESTS = {"retail_20091231_000.csv": ["4999,A1,MUG,2,2009-12-31 09:00:00,2.50,,United Kingdom"]}
+
+
+@pytest.mark.parametrize("first", [GUESTS, WAVE_ONE], ids=["no sale in the first batch", "sales at once"])
+def test_old_files_and_batches_without_sales(spark, first):
+    """A file stamped a month before the first one counts, and a first batch may hold guest orders only."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{folder}/landing"
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    jobs = {
+        "clean": lambda o, c: ingest.streaming_clean_ingest(spark, landing, o, c),
+        "profile": lambda o, c: ingest.streaming_staging_profile(spark, landing, o, c),
+        "monthly": lambda o, c: ingest.streaming_revenue_monthly(spark, landing, o, c),
+        "rfm": lambda o, c: ingest.refresh_rfm_incremental(spark, landing, o, c, rules)}
+    now = 1_300_000_000
+    for wave, start in ((first, now), (WAVE_TWO, now - 30 * 86_400)):
+        _land(landing, wave, start)
+        found = {k: job(f"{folder}/{k}", f"{folder}/{k}-progress").collect() for k, job in jobs.items()}
+    staged = load_staging_csv(spark, landing)
+    clean = cleaning.clean_transactions(staged)
+    assert len(found["clean"]) == clean.count()
+    assert found["profile"][0].total_rows == staged.count()
+    sales = clean.where("is_cancellation = 0")
+    assert sum(r.revenue for r in found["monthly"]) == sales.agg(F.sum("line_total")).first()[0]
+    assert len(found["rfm"]) == sales.select("customer_id").distinct().count()

@@ -27,12 +27,6 @@ def month_index(c: Column | str) -> Column:
     return (F.year(d) * 12 + F.month(d) - 1).cast("int")
 
 
-def month_index_of_label(c: Column | str) -> Column:
-    """month_index of a 'yyyy-MM' label."""
-    s = _col(c)
-    return (F.substring(s, 1, 4).cast("int") * 12 + F.substring(s, 6, 2).cast("int") - 1).cast("int")
-
-
 def label_of_month_index(c: Column | str) -> Column:
     """'yyyy-MM' label of a month_index."""
     i = _col(c)

@@ -53,33 +53,44 @@ def approx_order_value_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCU
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def _score_by_cuts(value, cuts) -> F.Column:
-    """1 + number of quintile cut points strictly below ``value``."""
-    return (F.lit(1) + sum((value > cuts[i]).cast("int") for i in range(4))).cast("int")
+def _tile_of_group(before, size, ends: list[int]) -> F.Column:
+    """The tile that holds most of ``size`` equal values that come after ``before`` smaller ones."""
+    held = F.array(*[F.greatest(F.lit(0), F.least(before + size, F.lit(b)) - F.greatest(before, F.lit(a)))
+                     for a, b in zip([0, *ends], ends)])
+    return F.array_position(held, F.array_max(held)).cast("int")
+
+
+def _score_by_cuts(value, cuts, tiles) -> F.Column:
+    """The tile of a value that ends a tile, or 1 + the number of tiles that end below ``value``."""
+    score = F.lit(1) + sum((value > cuts[i]).cast("int") for i in range(4))
+    for i in range(4):
+        score = F.when(value == cuts[i], tiles[i]).otherwise(score)
+    return score.cast("int")
 
 
 def rfm_scores_approx(per_customer: DataFrame, rules: DataFrame,
                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """RFM scores from approximate quintile cut points instead of exact ranks.
 
-    One global aggregate computes the cut points of the three measures;
-    each customer is then scored by comparing its values with them, with
-    no ordering of the customers at all.  Customers with equal values get
-    equal scores.  ``per_customer`` carries the exact ``customer_key``,
-    ``customer_id``, ``country``, ``recency_days``, ``frequency`` and
-    ``monetary``.
+    One global aggregate finds the values at which the quintiles of the
+    three measures end, another counts the customers that share these
+    values; each customer is then scored by comparing its values with
+    them, with no ordering of the customers at all.  Customers with equal
+    values get equal scores: the quintile that holds most of them.
+    ``per_customer`` carries the exact ``customer_key``, ``customer_id``,
+    ``country``, ``recency_days``, ``frequency`` and ``monetary``.
     """
-    fractions = [0.2, 0.4, 0.6, 0.8]
-    cuts = per_customer.agg(
-        F.percentile_approx(-F.col("recency_days"), fractions, accuracy).alias("_r"),
-        F.percentile_approx("frequency", fractions, accuracy).alias("_f"),
-        F.percentile_approx(F.col("monetary").cast("double"), fractions, accuracy).alias("_m"),
-    )
-    scored = attach_scalars(per_customer, cuts).withColumns({
-        "r_score": _score_by_cuts(-F.col("recency_days"), [F.col("_r")[i] for i in range(4)]),
-        "f_score": _score_by_cuts(F.col("frequency"), [F.col("_f")[i] for i in range(4)]),
-        "m_score": _score_by_cuts(F.col("monetary").cast("double"), [F.col("_m")[i] for i in range(4)]),
-    })
+    n = per_customer.count()
+    ends = [i * (n // 5) + min(i, n % 5) for i in range(1, 6)]
+    fractions = [max(0.0, (e - 0.5) / max(n, 1)) for e in ends[:4]]
+    values = {"r": -F.col("recency_days"), "f": F.col("frequency"), "m": F.col("monetary").cast("double")}
+    cuts = per_customer.agg(*[F.percentile_approx(v, fractions, accuracy).alias(f"_{k}") for k, v in values.items()])
+    with_cuts = attach_scalars(per_customer, cuts)
+    shared = with_cuts.agg(*[
+        F.array(*[_tile_of_group(F.count_if(v < F.col(f"_{k}")[i]), F.count_if(v == F.col(f"_{k}")[i]), ends)
+                  for i in range(4)]).alias(f"_{k}_tiles") for k, v in values.items()])
+    scored = attach_scalars(with_cuts, shared).withColumns({
+        f"{k}_score": _score_by_cuts(v, F.col(f"_{k}"), F.col(f"_{k}_tiles")) for k, v in values.items()})
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     labelled = scored.join(F.broadcast(segment_cells(rules)), ["r_score", "f_score", "m_score"], "left")
     return labelled.withColumns({

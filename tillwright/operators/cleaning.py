@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwright.functions.parsing import (
-    clean_code, clean_text, is_blank, parse_invoice_time, parse_price,
+    clean_code, clean_text, is_blank, parse_invoice_time, parse_price, parse_price_value,
     parse_quantity, starts_with_c,
 )
 from tillwright.sources.staging import STAGING_COLUMNS
@@ -98,7 +98,7 @@ def rejected_lines(staging: DataFrame) -> DataFrame:
 def staging_profile(staging: DataFrame) -> DataFrame:
     """One row of raw-feed defect counts: rows, missing customers, cancellations,
     non-positive prices and negative quantities (unparseable values count in neither)."""
-    price = parse_price("price")
+    price = parse_price_value("price")
     qty = parse_quantity("quantity")
     return staging.agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -143,7 +143,7 @@ def removal_reasons(staging: DataFrame) -> DataFrame:
 
     An unparseable price counts under none of the four reasons.
     """
-    price = parse_price("price")
+    price = parse_price_value("price")
     counts = staging.agg(
         F.count_if(is_blank("customer_id")).alias("Missing Customer ID"),
         F.count_if(price <= 0).alias("Zero or negative price"),

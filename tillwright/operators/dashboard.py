@@ -9,7 +9,6 @@ from pyspark.sql.types import DecimalType
 
 from tillwright.functions.dates import label_of_month_index, year_month
 from tillwright.functions.numeric import divide_or_zero, round_ratio, safe_divide
-from tillwright.operators.joins import broadcast_if_small
 from tillwright.operators.measures import evaluate_measures
 from tillwright.operators.reports import pareto_of, rfm_segment_distribution
 from tillwright.operators.star import Star
@@ -62,7 +61,7 @@ def revenue_by_quarter(star: Star) -> DataFrame:
 
 def segment_actions(rfm: DataFrame, actions: DataFrame) -> DataFrame:
     """Segment profiles with the recommended action for each segment (NULL if none)."""
-    texts = broadcast_if_small(actions.select(F.col("segment").alias("rfm_segment"), "action"))
+    texts = actions.select(F.col("segment").alias("rfm_segment"), "action")
     return rfm_segment_distribution(rfm).join(texts, "rfm_segment", "left").select(
         "rfm_segment", "customer_count", "pct_of_customers", "avg_recency_days", "avg_frequency",
         "avg_monetary", "action")
@@ -74,7 +73,7 @@ def revenue_concentration(star: Star, home: str = "United Kingdom") -> DataFrame
     Sales without a country count as other countries; a customer buying
     in both markets counts in both.
     """
-    geo = broadcast_if_small(star.dim_geography.select("geography_key", "country"))
+    geo = star.dim_geography.select("geography_key", "country")
     market = F.when(F.upper(F.col("country")) == home.upper(), F.lit(home)).otherwise(
         F.lit("Other countries"))
     per_market = star.fact_sales.join(geo, "geography_key", "left").groupBy(
@@ -139,7 +138,7 @@ def country_monthly_revenue(star: Star) -> DataFrame:
 
     Sales without a country form their own rows under a NULL country.
     """
-    geo = broadcast_if_small(star.dim_geography.select("geography_key", "country"))
+    geo = star.dim_geography.select("geography_key", "country")
     f = star.fact_sales.join(geo, "geography_key", "left").withColumn(
         "year_month", _fact_year_month())
     t = sales_totals(f, ["country", "year_month"])
@@ -210,7 +209,7 @@ def top_products_by_month(star: Star, n: int = 10) -> DataFrame:
         F.sum("line_total").cast(MONEY).alias("revenue"))
     w = Window.partitionBy("_m").orderBy(F.desc("revenue"), "product_key")
     top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    prod = broadcast_if_small(star.dim_product.select("product_key", "stock_code", "description"))
+    prod = star.dim_product.select("product_key", "stock_code", "description")
     return top.join(prod, "product_key", "left").select(
         label_of_month_index("_m").alias("year_month"), F.col("rank").cast("int"), "product_key",
         "stock_code", "description", "revenue")
@@ -273,10 +272,10 @@ def product_pareto_by_country(star: Star, threshold: int = 80) -> DataFrame:
         "_grand": F.sum("_rev").over(Window.partitionBy("geography_key")),
     })
     shares = ranked.withColumn("cumulative_revenue_pct", round_ratio(
-        F.col("_cum"), F.col("_grand"), 2, factor=100, num_scale=2, den_scale=2, precision=5))
+        F.col("_cum"), F.col("_grand"), 2, factor=100, num_scale=2, den_scale=2))
     counts = pareto_of(shares, threshold, by=("geography_key",))
     countries = f.select("geography_key").distinct()
-    geo = broadcast_if_small(star.dim_geography.select("geography_key", "country"))
+    geo = star.dim_geography.select("geography_key", "country")
     out = countries.join(counts, "geography_key", "left").join(geo, "geography_key")
     return out.select(
         "country",

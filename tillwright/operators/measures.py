@@ -6,8 +6,9 @@ table's columns), the way a dashboard visual evaluates it per cell.
 
 Filters are applied to the small dimension tables first and reach the
 fact through key joins.  Time measures shift or accumulate calendar
-months; they need a period attribute (``year_month``, ``year_quarter`` or
-``year``) in ``by``.
+months.  With a period attribute (``year_month``, ``year_quarter`` or
+``year``) in ``by`` they do so per period, otherwise for all selected
+months as one period.
 
 Rows: when every ``by`` attribute comes from one table (or ``by`` is
 empty), there is one row per distinct value of that table after its
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwright.functions.numeric import divide_or_zero
-from tillwright.operators.joins import broadcast_if_small
 from tillwright.operators.star import Star
 from tillwright.operators.totals import MONEY, sales_totals
+from tillwright.operators.views import fact_month_index
 
 TABLE_KEYS = {
     "dim_date": "date_key",
@@ -120,16 +121,19 @@ class MeasureContext:
     def fact(self, ignore: Sequence[str] = (), extra_date: Sequence[str] = ()) -> DataFrame:
         """Fact rows in context, with the grouping attributes attached.
 
-        The calendar join always applies (sales outside the calendar are
-        out of every measure); filters of tables in ``ignore`` are dropped.
+        The calendar is joined only for its attributes or filter, so
+        without them sales outside it count too.  Filters of tables in
+        ``ignore`` are dropped.
         """
         f = self.star.fact_sales.select("date_key", "customer_key", "product_key", "geography_key",
                                         "invoice_no", "quantity", "line_total")
         date_cols = {a.column: a.name for a in self.by if a.table == "dim_date"}
-        wanted = ["month_idx", *[c for c in extra_date if c not in date_cols]]
-        dates = self.filtered("dim_date", ignore).select(
-            "date_key", *wanted, *[F.col(c).alias(n) for c, n in date_cols.items()])
-        f = f.join(broadcast_if_small(dates), "date_key")
+        wanted = [c for c in extra_date if c not in date_cols]
+        if wanted or date_cols or ("dim_date" in self.where and "dim_date" not in ignore):
+            dates = self.filtered("dim_date", ignore).select(
+                "date_key", *wanted, *[F.col(c).alias(n) for c, n in date_cols.items()])
+            f = f.join(dates, "date_key")
+        f = f.withColumn("month_idx", fact_month_index())
         tables = {a.table for a in self.by} | {t for t in self.where if t in TABLE_KEYS}
         for table in RESOLUTION_ORDER[1:]:
             if table not in tables:
@@ -141,7 +145,7 @@ class MeasureContext:
             key = TABLE_KEYS[table]
             side = self.filtered(table, ignore).select(key, *cols)
             if table in ("dim_geography", "dim_product"):
-                side = broadcast_if_small(side)
+                side = side
             f = f.join(side, key)
         if "fact_sales" in self.where and "fact_sales" not in ignore:
             f = f.where(self.where["fact_sales"])
@@ -191,17 +195,14 @@ def _base(ctx: MeasureContext) -> DataFrame:
     )
 
 
-def _period_months(ctx: MeasureContext) -> DataFrame:
-    """Distinct (period, month_idx) of the filtered calendar; at most one row per month."""
-    p = ctx.period
-    return ctx.filtered("dim_date").select(F.col(p.column).alias(p.name), "month_idx").distinct()
+def _period_months(ctx: MeasureContext) -> tuple[list[str], DataFrame]:
+    """Name of the period attribute, if any, and distinct (period, month_idx) of the filtered calendar.
 
-
-def _require_period(ctx: MeasureContext, measure: str) -> Attribute:
-    p = ctx.period
-    if p is None:
-        raise ValueError(f"{measure} needs one of {PERIODS} in by")
-    return p
+    There is at most one row per month.
+    """
+    p = [ctx.period] if ctx.period else []
+    return [a.name for a in p], ctx.filtered("dim_date").select(
+        *[F.col(a.column).alias(a.name) for a in p], "month_idx").distinct()
 
 
 def _shifted(ctx: MeasureContext, months: int, name: str) -> DataFrame:
@@ -209,36 +210,31 @@ def _shifted(ctx: MeasureContext, months: int, name: str) -> DataFrame:
 
     The date filter is replaced by the shifted months; other filters stay.
     """
-    p = _require_period(ctx, name)
+    period, months_of = _period_months(ctx)
     keys = [a.name for a in ctx.non_date()]
     monthly = ctx.fact(ignore=("dim_date",)).groupBy(*keys, "month_idx").agg(
         F.sum("line_total").alias("_rev"))
-    targets = F.broadcast(_period_months(ctx).withColumnRenamed("month_idx", "_target"))
+    targets = F.broadcast(months_of.withColumnRenamed("month_idx", "_target"))
     moved = monthly.withColumn("_target", F.col("month_idx") + months).join(targets, "_target")
-    return moved.groupBy(*keys, p.name).agg(F.sum("_rev").cast(MONEY).alias(name))
+    return moved.groupBy(*keys, *period).agg(F.sum("_rev").cast(MONEY).alias(name))
 
 
 def _running(ctx: MeasureContext) -> DataFrame:
-    """Revenue from the first selected month to the end of each period."""
-    p = _require_period(ctx, "revenue_running_total")
+    """Revenue from the first selected month to the end of each period.
+
+    A group keeps its total through months without sales, so an empty row
+    is added for the end of each period.  Windows hold one group's months.
+    """
+    period, months = _period_months(ctx)
     keys = [a.name for a in ctx.non_date()]
     monthly = ctx.fact().groupBy(*keys, "month_idx").agg(F.sum("line_total").alias("_rev"))
-    months = _period_months(ctx)
-    ends = months.groupBy(p.name).agg(F.max("month_idx").alias("month_idx"))
-    if keys:
-        # One row per key and month with sales; the window is partitioned by key.
-        w = Window.partitionBy(*keys).orderBy("month_idx").rowsBetween(Window.unboundedPreceding, 0)
-        run = monthly.withColumn("_run", F.sum("_rev").over(w))
-        last = run.join(F.broadcast(months), "month_idx").groupBy(*keys, p.name).agg(
-            F.max_by("_run", "month_idx").alias("_run"))
-        return last.select(*keys, p.name, F.col("_run").cast(DecimalType(38, 2))
-                           .alias("revenue_running_total"))
-    # Calendar months only: at most one row per month of the calendar.
-    series = months.select("month_idx").distinct().join(monthly, "month_idx", "left")
-    w = Window.orderBy("month_idx").rowsBetween(Window.unboundedPreceding, 0)
-    series = series.withColumn("_run", F.sum("_rev").over(w))
-    return ends.join(series, "month_idx").select(
-        p.name, F.col("_run").cast(DecimalType(38, 2)).alias("revenue_running_total"))
+    ends = F.broadcast(months.groupBy(*period).agg(F.max("month_idx").alias("month_idx")))
+    groups = monthly.select(*keys).distinct().join(ends, how="cross") if keys else ends
+    empty = groups.select(*keys, "month_idx", F.lit(None).cast(MONEY).alias("_rev"))
+    series = monthly.unionByName(empty).groupBy(*keys, "month_idx").agg(F.sum("_rev").alias("_rev"))
+    w = Window.partitionBy(*keys).orderBy("month_idx").rowsBetween(Window.unboundedPreceding, 0)
+    run = series.withColumn("_run", F.sum("_rev").over(w)).join(ends, "month_idx")
+    return run.select(*keys, *period, F.col("_run").cast(DecimalType(38, 2)).alias("revenue_running_total"))
 
 
 def _grand_share(ctx: MeasureContext) -> DataFrame:
@@ -250,17 +246,17 @@ def _grand_share(ctx: MeasureContext) -> DataFrame:
 
 
 def _new_customers(ctx: MeasureContext, lookback: int = 12) -> DataFrame:
-    """Customers active in the period's last month and idle in the ``lookback`` months before."""
-    p = _require_period(ctx, "new_customers")
+    """Customers active in the period's last month and idle in the ``lookback`` months before its first."""
+    period, months = _period_months(ctx)
     keys = [a.name for a in ctx.non_date()]
     active = ctx.fact(ignore=("dim_date",)).select(*keys, "customer_key", "month_idx").distinct()
-    w = Window.partitionBy(*keys, "customer_key").orderBy("month_idx")
-    prev = F.lag("month_idx").over(w)
-    flagged = active.withColumn("_new", prev.isNull() | (F.col("month_idx") - prev > lookback))
-    per_month = flagged.where("_new").groupBy(*keys, "month_idx").agg(F.count(F.lit(1)).alias("_n"))
-    ends = F.broadcast(_period_months(ctx).groupBy(p.name).agg(F.max("month_idx").alias("month_idx")))
-    return per_month.join(ends, "month_idx").select(
-        *keys, p.name, F.when(F.col("_n") > 0, F.col("_n")).cast("long").alias("new_customers"))
+    own = Window.partitionBy(*keys, "customer_key")
+    active = active.withColumn("_months", F.collect_list("month_idx").over(own))
+    spans = F.broadcast(months.groupBy(*period).agg(
+        F.min("month_idx").alias("_first"), F.max("month_idx").alias("month_idx")))
+    before = F.exists("_months", lambda m: (m < F.col("_first")) & (m >= F.col("_first") - lookback))
+    return (active.join(spans, "month_idx").where(~before)
+            .groupBy(*keys, *period).agg(F.count(F.lit(1)).alias("new_customers")))
 
 
 def _repeat_rate(ctx: MeasureContext) -> DataFrame:

@@ -51,8 +51,8 @@ def duplicate_lines(staging: DataFrame) -> DataFrame:
 
 
 def file_day(source_file: str = "source_file"):
-    """Date written in an export file name (``retail_yyyyMMdd_NNN.csv``)."""
-    return F.to_date(F.regexp_extract(F.col(source_file), r"(\d{8})", 1), "yyyyMMdd")
+    """Date written in an export file name (``retail_yyyyMMdd_NNN.csv``); NULL where there is none."""
+    return F.try_to_date(F.regexp_extract(F.col(source_file), r"(\d{8})", 1), "yyyyMMdd")
 
 
 def landing_file_profile(staging: DataFrame) -> DataFrame:

@@ -156,9 +156,3 @@ def monthly_trend(monthly: DataFrame) -> DataFrame:
     """Monthly revenue, orders, customers and growth in time order."""
     return monthly.orderBy("year_month").select(
         "year_month", "revenue", "total_orders", "unique_customers", "mom_growth_pct")
-
-
-def rank_within(df: DataFrame, group: str, order: list, name: str = "rank") -> DataFrame:
-    """Row number inside each group; the window is partitioned, so it spreads over tasks."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-

@@ -18,7 +18,6 @@ from pyspark.sql.types import DecimalType
 from tillwright.functions.dates import date_key, week_of_year
 from tillwright.functions.numeric import round_ratio
 from tillwright.operators.cleaning import clean_transactions
-from tillwright.operators.joins import broadcast_if_small
 from tillwright.operators.ordering import freeze, number_rows
 
 # Calendar bounds of the reporting model: four whole years.
@@ -160,7 +159,7 @@ def dim_geography(clean: DataFrame, regions: DataFrame) -> DataFrame:
         F.upper("country").alias("country_key")).agg(F.min("country").alias("country"))
     region_of = regions.groupBy(F.upper("country").alias("country_key")).agg(
         F.min("region").alias("region"))
-    labelled = countries.join(broadcast_if_small(region_of), "country_key", "left").select(
+    labelled = countries.join(region_of, "country_key", "left").select(
         "country_key", "country", F.coalesce("region", F.lit("Other")).alias("region"))
     keyed = number_rows(labelled, [F.col("country_key").asc()], "geography_key")
     return keyed.select("geography_key", "country", "region")
@@ -178,9 +177,9 @@ def fact_sales(clean: DataFrame, customers: DataFrame, products: DataFrame,
     """
     sales = clean.where(F.col("is_cancellation") == 0)
     cust = customers.select("customer_id", "customer_key")
-    prod = broadcast_if_small(products.select("stock_code", "product_key"))
-    geo = broadcast_if_small(geography.select(
-        F.upper("country").alias("_country_key"), "geography_key"))
+    prod = products.select("stock_code", "product_key")
+    geo = geography.select(
+        F.upper("country").alias("_country_key"), "geography_key")
     joined = (sales
               .join(cust, "customer_id", "left")
               .join(prod, "stock_code", "left")

@@ -9,7 +9,6 @@ from pyspark.sql.types import DecimalType
 
 from tillwright.functions.dates import label_of_month_index
 from tillwright.functions.numeric import ntile_of_rank, round_ratio, safe_divide
-from tillwright.operators.joins import broadcast_if_small
 from tillwright.operators.ordering import number_rows
 from tillwright.operators.star import Star
 from tillwright.operators.totals import MONEY, attach_scalars, sales_totals
@@ -30,7 +29,7 @@ def fact_day(date_key_col: str = "date_key"):
 
 def dated_fact(star: Star, columns: tuple[str, ...] = ("year", "month_num", "year_month")) -> DataFrame:
     """Fact rows whose date_key is in the calendar, with calendar attributes."""
-    dates = broadcast_if_small(star.dim_date.select("date_key", *columns))
+    dates = star.dim_date.select("date_key", *columns)
     return star.fact_sales.join(dates, "date_key")
 
 
@@ -220,7 +219,7 @@ def geographic_sales(star: Star) -> DataFrame:
     """Per country of sale: orders, customers, revenue, units, mean line value and share."""
     t = sales_totals(star.fact_sales.where(F.col("geography_key").isNotNull()), ["geography_key"])
     grand = t.agg(F.sum("revenue").alias("_grand"))
-    geo = broadcast_if_small(star.dim_geography)
+    geo = star.dim_geography
     out = attach_scalars(t, grand).join(geo, "geography_key")
     return out.select(
         "geography_key", "country", "region",

@@ -47,16 +47,26 @@ def segment_action_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/segment_actions.parquet")
 
 
+def _key(spark: SparkSession, data_dir: str, kind: str = "") -> tuple[str, str]:
+    return spark.sparkContext.applicationId, kind + str(data_dir).rstrip("/")
+
+
+def _rebuild(spark: SparkSession, data_dir: str) -> Star:
+    """Build the warehouse anew and let all later jobs read it; frames made before keep theirs."""
+    path = new_folder(spark, "warehouse")
+    star = warehouse_jobs.build_warehouse(spark, staging(spark, data_dir), regions(spark, data_dir), path)
+    with _LOCK:
+        _BUILT[_key(spark, data_dir)] = path
+        _BUILT.pop(_key(spark, data_dir, "rfm:"), None)
+    return star
+
+
 def warehouse_path(spark: SparkSession, data_dir: str) -> str:
     """Where this session's warehouse for ``data_dir`` lives, building it on first use."""
-    key = (spark.sparkContext.applicationId, str(data_dir).rstrip("/"))
     with _LOCK:
-        if key not in _BUILT:
-            path = new_folder(spark, "warehouse")
-            warehouse_jobs.build_warehouse(spark, staging(spark, data_dir), regions(spark, data_dir),
-                                           path)
-            _BUILT[key] = path
-        return _BUILT[key]
+        if _key(spark, data_dir) not in _BUILT:
+            _rebuild(spark, data_dir)
+        return _BUILT[_key(spark, data_dir)]
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Star:
@@ -66,23 +76,18 @@ def warehouse(spark: SparkSession, data_dir: str) -> Star:
 
 def rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored RFM snapshot for ``data_dir``, written on first use in this session."""
-    key = (spark.sparkContext.applicationId, "rfm:" + str(data_dir).rstrip("/"))
+    key = _key(spark, data_dir, "rfm:")
     with _LOCK:
         if key not in _BUILT:
-            path = f"{warehouse_path(spark, data_dir)}/rfm_scores"
-            scores = views.rfm_scores(warehouse(spark, data_dir), segment_rules(spark, data_dir))
-            warehouse_jobs.refresh_rfm(scores, path)
-            _BUILT[key] = path
+            refresh_rfm(spark, data_dir)
         return spark.read.parquet(_BUILT[key]).select(*views.RFM_COLUMNS)
 
 
 # ------------------------------------------------------------ batch warehouse
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch job into a fresh folder; one row per written table."""
-    path = new_folder(spark, "warehouse")
-    star = warehouse_jobs.build_warehouse(spark, staging(spark, data_dir), regions(spark, data_dir), path)
-    return warehouse_jobs.table_row_counts(star)
+    """Run the whole batch job, replacing the tables other jobs read; one row per written table."""
+    return warehouse_jobs.table_row_counts(_rebuild(spark, data_dir))
 
 
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +102,13 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the RFM snapshot by segment and return the segment profile."""
-    path = f"{warehouse_path(spark, data_dir)}/rfm_refresh"
+    """Replace the RFM snapshot other jobs read and return the segment profile."""
+    path = new_folder(spark, "rfm_scores")
     scores = views.rfm_scores(warehouse(spark, data_dir), segment_rules(spark, data_dir))
-    return warehouse_jobs.refresh_rfm(scores, path)
+    profile = warehouse_jobs.refresh_rfm(scores, path)
+    with _LOCK:
+        _BUILT[_key(spark, data_dir, "rfm:")] = path
+    return profile
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,6 +375,24 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.rfm_segment_migration(warehouse(spark, data_dir), segment_rules(spark, data_dir))
 
 
+def country_period_comparison(spark: SparkSession, data_dir: str, first_month: str = "2011-07",
+                              last_month: str = "2011-09") -> DataFrame:
+    """Each country's sales of a period beside the month and the year before, and its new customers."""
+    names = ["total_revenue", "revenue_previous_month", "revenue_mom_growth", "revenue_previous_year",
+             "revenue_yoy_growth", "new_customers"]
+    return measures.evaluate_measures(
+        warehouse(spark, data_dir), names, by=["dim_geography.country"],
+        where={"dim_date": F.col("year_month").between(first_month, last_month)})
+
+
+def new_customers_by_quarter_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers of every calendar quarter and year, which need not add up."""
+    star = warehouse(spark, data_dir)
+    quarters, years = (measures.evaluate_measures(star, ["new_customers"], by=[p]) for p in ("year_quarter", "year"))
+    return quarters.toDF("period", "new_customers").union(
+        years.select(F.col("year").cast("string"), "new_customers"))
+
+
 def segment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers moved from each RFM segment to each other between the two dates."""
     return dashboard.segment_transition_matrix(rfm_segment_migration(spark, data_dir))

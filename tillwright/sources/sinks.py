@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared "
                                "by all executors (HDFS, S3, a network file system)")
         folder = tempfile.mkdtemp(prefix="tillwright-")
@@ -67,9 +67,3 @@ def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
     laid_out.write.mode("overwrite").partitionBy("month_key").parquet(path)
     read = fact.sparkSession.read.parquet(path)
     return read.select(*fact.columns, "month_key")
-
-
-def month_filter(start_date_key: int, end_date_key: int):
-    """Predicate on a laid-out fact for a date_key range, with the month pruning term."""
-    return (F.col("month_key").between(start_date_key // 100, end_date_key // 100)
-            & F.col("date_key").between(start_date_key, end_date_key))

@@ -67,11 +67,6 @@ def load_staging_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     return with_source_file(csv_reader(spark).csv(list(paths)))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table."""
-    return spark.read.parquet(path)
-
-
 def read_staging_table(spark: SparkSession, path: str) -> DataFrame:
     """Staging rows kept as a Parquet table, projected to the staging columns."""
     return spark.read.parquet(path).select(*STAGING_COLUMNS)
