@@ -39,7 +39,7 @@ from tillwright.operators.ordering import freeze
 
 PARTITION_TOKENS = 1_000_000
 #: Tokens that a task gathers before it packs them; more are packed more tightly.
-PACKED_TOKENS = 2_500_000
+PACKED_TOKENS = 2_000_000
 #: Pair counts up to this one are discounted by Good-Turing.
 RELIABLE = 5
 #: Part of larger counts that is set free, so that every predecessor has mass for other words.
@@ -158,9 +158,19 @@ def _count(parts: int, packed: pd.DataFrame) -> pd.DataFrame:
 
     ids, of_doc = np.unique(doc, return_inverse=True)
     old = r > 0
-    values = [np.ones(len(c)), c > 0, np.log10(c + 1), np.where(old, np.log10(np.maximum(r, 1) / np.maximum(c, 1)), 0)]
-    values += [r == k for k in range(1, RELIABLE + 1)] + [r > RELIABLE, ~old & (c > 0), ~old & (c == 0), np.zeros(len(c))]
-    doc_sums = [v.astype("float32") if i in (2, 3) else _small(v) for i, v in enumerate(_sums(of_doc, len(ids), *values))]
+
+    def values() -> Iterator[np.ndarray]:
+        yield np.ones(len(c), dtype=bool)
+        yield c > 0
+        yield np.log10(c + 1)
+        yield np.where(old, np.log10(np.maximum(r, 1) / np.maximum(c, 1)), 0)
+        yield from (r == k for k in range(1, RELIABLE + 1))
+        yield r > RELIABLE
+        yield ~old & (c > 0)
+        yield ~old & (c == 0)
+        yield np.zeros(len(c), dtype=bool)
+    doc_sums = [np.bincount(of_doc, v, len(ids)) for v in values()]
+    doc_sums = [v.astype("float32") if i in (2, 3) else _small(v) for i, v in enumerate(doc_sums)]
 
     seen = pairs > 0
     followed, of_history = np.unique(before[new_pair][seen], return_inverse=True)
