@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,6 +31,8 @@ FEATURES = 1 << 16
 LEXICON_WORDS = 300
 STRETCH = 20
 ROUNDS = 25
+#: Words that are labelled at once, about.  Longer texts are cut into sequences of this length.
+BLOCK_WORDS = 50_000
 #: Words whose features a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
@@ -41,6 +44,26 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _blocks(texts: list[str]) -> Iterator[tuple[list[int], list[list[str]]]]:
+    """The words of all texts that have a letter, in blocks of bounded size: positions of texts, and their words."""
+    owners: list[int] = []
+    held: list[list[str]] = []
+    size = 0
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        if not any(c.isalpha() for w in words for c in w):
+            continue
+        for at in range(0, len(words), BLOCK_WORDS):
+            owners.append(i)
+            held.append(words[at:at + BLOCK_WORDS])
+            size += len(held[-1])
+            if size >= BLOCK_WORDS:
+                yield owners, held
+                owners, held, size = [], [], 0
+    if held:
+        yield owners, held
+
+
 def features_of(word: str, lexicon: dict[str, int]) -> list[int]:
     """Hashed features of a word: affixes, letter pairs and triples, and its place in the lexicon."""
     n = len(word)
@@ -152,17 +175,17 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The language of most words of each text, weighted by probability, and its share."""
-        words = [words_of(t) for t in texts]
-        words = [w if any(c.isalpha() for x in w for c in x) else [] for w in words]
         labels, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        some = [i for i, w in enumerate(words) if w]
-        if some and self.labels:
-            sizes = np.array([len(words[i]) for i in some])
-            share = np.add.reduceat(self.word_languages([words[i] for i in some]),
-                                    np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
-            for i, row in zip(some, share):
-                best = int(row.argmax())
-                labels[i], scores[i] = self.labels[best], min(1.0, float(row[best]))
+        if not self.labels:
+            return labels, scores
+        total, words = np.zeros((len(texts), len(self.labels))), np.zeros(len(texts))
+        for owners, held in _blocks(texts):
+            sizes = np.array([len(w) for w in held])
+            np.add.at(total, owners, np.add.reduceat(self.word_languages(held), np.cumsum(sizes) - sizes, axis=0))
+            np.add.at(words, owners, sizes)
+        for i in np.flatnonzero(words):
+            best = int(total[i].argmax())
+            labels[i], scores[i] = self.labels[best], min(1.0, float(total[i, best] / words[i]))
         return labels, scores
 
 
