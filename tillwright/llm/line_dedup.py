@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.operators.ordering import freeze
+from tillwright.sources.sinks import new_folder
 
 #: A place is doc_id * 2**31 + line number, which orders lines over the whole corpus.
 _LINES = Decimal(2**31)
@@ -93,6 +94,33 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
             & (agree(a, b) + agree(F.reverse(a), F.reverse(b)) >= longer - 1))
 
 
+def _dealt_by_id(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``doc_id`` and ``text`` in buckets of ``doc_id``, so that joins on it leave the texts in place.
+
+    Only a table of the catalog can have buckets.  Its entry is dropped
+    at once; the files stay, as the returned DataFrame reads them.
+    """
+    spark = docs.sparkSession
+    path = new_folder(spark, "documents")
+    name = "documents_" + path.rsplit("-", 1)[1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (docs.select("doc_id", "text").repartition(buckets, "doc_id")
+     .write.bucketBy(buckets, "doc_id").option("path", path).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The words of the lines at ``places`` (``id``, ``place``, ``doc_id``, ``line_no``): ``id``, ``place``, ``words``."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("id", "place", "line_no")).alias("wanted"))
+    # The array around the lines gives them a name, so that each text is split once and not for every line.
+    found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("wanted", lambda w: F.struct(
+        w["id"].alias("id"), w["place"].alias("place"), F.get(lines, w["line_no"]).alias("line"))))
+    return (docs.select("doc_id", "text").join(wanted, "doc_id").select(F.inline(F.flatten(found)))
+            .select("id", "place", _words(F.col("line")).alias("words")))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     """Lines that have an earlier match in the corpus: ``doc_id``, ``line_no``.
 
@@ -119,9 +147,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     located = candidates.select(
         "id", "place", (F.floor(F.col("place") / F.lit(_LINES)) + F.lit(_FIRST_ID)).cast("long").alias("doc_id"),
         (F.col("place") % F.lit(_LINES)).cast("int").alias("line_no"))
-    texts = docs.select("doc_id", "text").join(located, "doc_id").select(
-        "id", "place", _words(F.get(F.split("text", "\n"), F.col("line_no"))).alias("words"))
-    texts = freeze(texts.where(F.xxhash64("words") == F.col("id")).dropDuplicates(["id"]))
+    texts = freeze(_lines_at(docs, located).where(F.xxhash64("words") == F.col("id")).dropDuplicates(["id"]))
 
     variants = freeze(_variants(texts))
     lacking = F.min(F.when(~F.col("whole"), F.col("place")))
@@ -149,6 +175,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     ``n_removed``.  Rows that repeat a ``doc_id`` lose the same lines;
     rows without a ``doc_id`` are returned whole.
     """
+    docs = _dealt_by_id(docs)
     removed = freeze(repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")))
     joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(removed, "doc_id", "left")
     lines = F.split("text", "\n")
