@@ -25,6 +25,8 @@ from tillwright.sources.sinks import new_folder
 #: A place is doc_id * 2**31 + line number, which orders lines over the whole corpus.
 _LINES = Decimal(2**31)
 _FIRST_ID = Decimal(-(2**63))
+#: White space that parts the words of a line.
+_BLANKS = " \t\r\f\x0b"
 
 
 def _place(doc_id: Column, line_no: Column) -> Column:
@@ -33,8 +35,8 @@ def _place(doc_id: Column, line_no: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    """Lower-case words of a line; a blank line has one empty word."""
-    return F.split(F.btrim(F.lower(line), F.lit(" \t\r\f\x0b")), r"\s+")
+    """Lower-case words of a line."""
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), "[\t\r\f\x0b]", " "), " "), "")
 
 
 def _part_keys(words: Column, n: Column) -> Column:
@@ -112,13 +114,17 @@ def _dealt_by_id(docs: DataFrame) -> DataFrame:
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The words of the lines at ``places`` (``id``, ``place``, ``doc_id``, ``line_no``): ``id``, ``place``, ``words``."""
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("id", "place", "line_no")).alias("wanted"))
+    """The words of the lines at each ``place``: ``place``, ``words``."""
+    place = F.col("place")
+    wanted = places.select(
+        (F.floor(place / F.lit(_LINES)) + F.lit(_FIRST_ID)).cast("long").alias("doc_id"),
+        F.struct("place", (place % F.lit(_LINES)).cast("int").alias("line_no")).alias("at"))
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list("at").alias("wanted"))
     # The array around the lines gives them a name, so that each text is split once and not for every line.
-    found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("wanted", lambda w: F.struct(
-        w["id"].alias("id"), w["place"].alias("place"), F.get(lines, w["line_no"]).alias("line"))))
+    found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform("wanted", lambda at: F.struct(
+        at["place"].alias("place"), F.get(lines, at["line_no"]).alias("line"))))
     return (docs.select("doc_id", "text").join(wanted, "doc_id").select(F.inline(F.flatten(found)))
-            .select("id", "place", _words(F.col("line")).alias("words")))
+            .where(F.btrim("line", F.lit(_BLANKS)) != "").select("place", _words(F.col("line")).alias("words")))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
@@ -132,22 +138,22 @@ def repeated_lines(docs: DataFrame, min_words: int = 4) -> DataFrame:
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
     n = F.size("words")
-    stored = freeze(lines.select("doc_id", "line_no", _words(F.col("line")).alias("words"))
-                    .where(F.col("words")[0] != "")
+    # Blank lines are told by the line itself: a filter on the words would cut each line into words twice.
+    stored = freeze(lines.where(F.btrim("line", F.lit(_BLANKS)) != "")
+                    .select("doc_id", "line_no", _words(F.col("line")).alias("words"))
                     .select("doc_id", "line_no", F.xxhash64("words").alias("id"), F.hash("words").alias("id2"),
                             F.when(n >= min_words, _part_keys(F.col("words"), n)).alias("parts")))
     place = _place(F.col("doc_id"), F.col("line_no"))
-    distinct = (stored.groupBy("id", "id2")
-                .agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")))
-
-    parts = stored.where("parts is not null").select("id", "doc_id", "line_no", F.explode("parts").alias("part"))
-    shared = freeze(parts.groupBy("part").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-                    .where("a <> b").select("part"))
-    candidates = freeze(parts.join(shared, "part", "left_semi").groupBy("id").agg(F.min(place).alias("place")))
-    located = candidates.select(
-        "id", "place", (F.floor(F.col("place") / F.lit(_LINES)) + F.lit(_FIRST_ID)).cast("long").alias("doc_id"),
-        (F.col("place") % F.lit(_LINES)).cast("int").alias("line_no"))
-    texts = freeze(_lines_at(docs, located).where(F.xxhash64("words") == F.col("id")).dropDuplicates(["id"]))
+    part_keys = [f"part{i}" for i in range(6)]
+    distinct = freeze(stored.groupBy("id", "id2").agg(
+        F.min(place).alias("place"), F.count(F.lit(1)).alias("n"),
+        *(F.min(F.get("parts", F.lit(i))).alias(c) for i, c in enumerate(part_keys))))
+
+    parts = distinct.where("part0 is not null").select("place", F.explode(F.array(*part_keys)).alias("part"))
+    shared = freeze(parts.groupBy("part").count().where("count > 1").select("part"))
+    candidates = parts.join(shared, "part", "left_semi").select("place").distinct()
+    texts = freeze(_lines_at(docs, candidates).groupBy(F.xxhash64("words").alias("id"))
+                   .agg(F.min("place").alias("place"), F.first("words").alias("words")))
 
     variants = freeze(_variants(texts))
     lacking = F.min(F.when(~F.col("whole"), F.col("place")))
