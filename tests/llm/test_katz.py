@@ -50,9 +50,10 @@ def corpus():
         (103, "A a unheard b", False, None), (104, "a b " * 3000, True, None)]
 
 
-@pytest.mark.parametrize("partition_tokens", [1_500_000, 40])
-def test_scores_follow_the_formula(spark, corpus, monkeypatch, partition_tokens):
+@pytest.mark.parametrize(("partition_tokens", "packed_tokens"), [(1_500_000, 2_000_000), (400, 50)])
+def test_scores_follow_the_formula(spark, corpus, monkeypatch, partition_tokens, packed_tokens):
     monkeypatch.setattr(katz, "PARTITION_TOKENS", partition_tokens)
+    monkeypatch.setattr(katz, "PACKED_TOKENS", packed_tokens)
     p, words = plain_model([t or "" for _, t, train, _ in corpus if train])
     for h in [None, "a", "b", "w3", "never seen"]:
         assert sum(p(w, h) for w in [*words, "unknown"]) == pytest.approx(1)

@@ -12,12 +12,12 @@ where free(h) is the discounted part of c(h) and seen(h) the probability
 of all words that follow h.  For any h this sums to one over the
 vocabulary and the unknown word.
 
-The corpus is read once.  Its tokens go to the partition of their word,
-where counts of words and pairs are complete.  From there, what each
-predecessor's free mass depends on goes to the partition of the
-predecessor, and what each document has gathered to the partition of the
-document.  Every partition holds about ``PARTITION_TOKENS`` tokens, whose
-values travel in packed columns instead of a row each.
+The corpus is read once and cut into packs of about ``PACKED_TOKENS``
+tokens.  A pack never sends its tokens.  It asks once for each distinct
+word and pair that it holds, adding how often these occur in its training
+texts, and gets back their counts in the whole corpus; then it asks for the
+free mass of the predecessors whose pairs are new.  So a word or pair that
+makes up a third of the corpus costs its partition one entry per pack.
 """
 
 from __future__ import annotations
@@ -31,14 +31,16 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.texts import chunks, texts_of
 from tillwright.operators.ordering import freeze
 
-PARTITION_TOKENS = 1_000_000
-#: Tokens that a task gathers before it packs them; more are packed more tightly.
+#: Tokens of the corpus for each partition of counts.
+PARTITION_TOKENS = 4_000_000
+#: Tokens of a pack; the more, the less often the same pair is asked for.
 PACKED_TOKENS = 2_000_000
 #: Pair counts up to this one are discounted by Good-Turing.
 RELIABLE = 5
@@ -48,12 +50,8 @@ LEAST_DISCOUNT = 0.001
 #: Stands for the end of a text, and before its first word.
 END = 0
 _NO_ID = -(2**63)
-_PACKED = "part long, docs binary, histories binary, totals array<long>"
-
-# What a document gathers: tokens, known tokens, sum of log10(c(w) + 1), sum of log10(c(hw) / c(w)) over known
-# pairs, known pairs by count 1 to RELIABLE and above, new pairs with a known and with an unknown word, and the
-# logarithms of the free mass of their predecessors.
-_DOC_VALUES = 4 + RELIABLE + 1 + 2 + 1
+#: A message between a pack and a partition of counts; without ``part``, what the pack keeps for itself.
+_MESSAGE = "pack long, part long, data binary"
 
 
 class _Words(dict):
@@ -75,10 +73,8 @@ def _pack(*columns: np.ndarray) -> bytes:
     return zstandard.compress(pickle.dumps(columns), 1)
 
 
-def _unpack(blobs: pd.Series, width: int) -> list[np.ndarray]:
-    """The columns of all blobs, joined."""
-    parts = [pickle.loads(zstandard.decompress(b)) for b in blobs if b is not None]
-    return [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, dtype="int64")] * width
+def _unpack(blob: bytes) -> tuple[np.ndarray, ...]:
+    return pickle.loads(zstandard.decompress(blob))
 
 
 def _slices(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -99,8 +95,19 @@ def _part_of(values: np.ndarray, parts: int) -> np.ndarray:
     return ((mixed >> np.uint64(32)) % np.uint64(parts)).astype("int64")
 
 
-def _tokens(docs: DataFrame, parts: int) -> DataFrame:
-    """Word, predecessor, document and training flag of every token, packed by the word's partition."""
+def _pairs(at: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of tokens ``at`` numbered words, as predecessors and words, and the pair of each token."""
+    codes, of_pair = np.unique(np.roll(at, 1) * n_words + at, return_inverse=True)
+    return codes // n_words, codes % n_words, of_pair
+
+
+def _keys(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Hashes of the words, then of the pairs."""
+    return np.concatenate([words, (words[before] + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F) + words[after]])
+
+
+def _ask_counts(docs: DataFrame, parts: int) -> DataFrame:
+    """Cut the texts into packs, each with its questions for the counts of its words and pairs."""
     def hashed(batch: pa.RecordBatch) -> list[np.ndarray]:
         texts = [t.lower().split() for t in texts_of(batch)]
         sizes = np.array([len(t) + 1 for t in texts])
@@ -111,88 +118,55 @@ def _tokens(docs: DataFrame, parts: int) -> DataFrame:
         word[inner] = np.fromiter((lookup(w) for t in texts for w in t), dtype="uint64", count=inner.sum())
         return [word, sizes, *(batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "train"))]
 
-    def packed(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+    def packed(pack: int, held: list[list[np.ndarray]]) -> pa.RecordBatch:
         word, sizes, ids, train = map(np.concatenate, zip(*held))
-        before = np.roll(word, 1)
-        doc = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), sizes)
-        order = np.argsort(word, kind="stable")
-        rows = []
-        for part, at in _slices(_part_of(word[order], parts)):
-            at = order[at]
-            some, own = np.unique(doc[at], return_inverse=True)
-            rows.append((part, _pack(word[at], before[at], own.astype(doc.dtype), ids[some], train[some])))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "tokens"])
+        words, at = np.unique(word, return_inverse=True)
+        before, after, of_pair = _pairs(at, len(words))
+        keys, taught = _keys(words, before, after), np.repeat(train, sizes)
+        counts = np.concatenate([np.bincount(at, taught), np.bincount(of_pair, taught)]).astype("int64")
+        is_pair = np.arange(len(keys)) >= len(words)
+        rows = [(pack, None, _pack(ids, _small(sizes), words, _small(at)))]
+        rows += [(pack, part, _pack(keys[to], _small(counts[to]), is_pair[to]))
+                 for part, to in _slices(_part_of(keys, parts))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
+            names=["pack", "part", "data"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = TaskContext.get().partitionId() << 32
         held: list[list[np.ndarray]] = []
         for batch in chunks(batches):
             held.append(hashed(batch))
             if sum(len(word) for word, *_ in held) >= PACKED_TOKENS:
-                yield packed(held)
-                held = []
+                yield packed(pack, held)
+                pack, held = pack + 1, []
         if held:
-            yield packed(held)
-    return docs.mapInArrow(run, "part long, tokens binary")
-
-
-def _sums(group: np.ndarray, n: int, *values: np.ndarray) -> list[np.ndarray]:
-    return [np.bincount(group, v, n) for v in values]
-
+            yield packed(pack, held)
+    return docs.mapInArrow(run, _MESSAGE)
+
+
+def _count(asked: pd.DataFrame) -> pd.DataFrame:
+    """Answer each pack with the counts of its keys, and whether it is the one to report the key's pair."""
+    blobs = [_unpack(b) for b in asked["data"]]
+    keys, counts, is_pair = map(np.concatenate, zip(*blobs))
+    _, first, of = np.unique(keys, return_index=True, return_inverse=True)
+    total = np.bincount(of, counts).astype("int64")
+    reports = np.zeros(len(keys), dtype=bool)
+    reports[first] = True
+    ends = np.cumsum([len(k) for k, *_ in blobs])[:-1]
+    rows = [(pack, part, _pack(_small(n), r), None) for pack, part, n, r in zip(
+        asked["pack"], asked["part"], np.split(total[of], ends), np.split(reports, ends))]
+    words, pairs = total[~is_pair[first]], total[is_pair[first]]
+    totals = [words.sum(), (words > 0).sum(), (words == 1).sum(), *((pairs == k).sum() for k in range(1, RELIABLE + 2))]
+    return pd.DataFrame([*rows, (None, None, None, [int(t) for t in totals])],
+                        columns=["pack", "part", "data", "totals"]).astype({"pack": "Int64", "part": "Int64"})
 
-def _count(parts: int, packed: pd.DataFrame) -> pd.DataFrame:
-    """Counts of the words of one partition and of the pairs they end, handed on to predecessors and documents.
 
-    The counts of a document's predecessors are those of its own tokens,
-    as both are its words and one END; so c(w) stands in for c(h) here.
-    """
-    blobs = (pickle.loads(zstandard.decompress(b)) for b in packed["tokens"])
-    word, before, doc, train = map(np.concatenate, zip(*(
-        (word, before, ids[own], train[own]) for word, before, own, ids, train in blobs)))
-    order = np.lexsort((before, word))
-    word, before, doc, train = word[order], before[order], doc[order], train[order]
-    new_word = np.diff(word, prepend=~word[:1]) != 0
-    new_pair = new_word | (np.diff(before, prepend=~before[:1]) != 0)
-    of_word, of_pair = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
-    words, pairs = np.bincount(of_word, train).astype("int64"), np.bincount(of_pair, train).astype("int64")
-    c, r = words[of_word], pairs[of_pair]
-
-    ids, of_doc = np.unique(doc, return_inverse=True)
-    old = r > 0
-
-    def values() -> Iterator[np.ndarray]:
-        yield np.ones(len(c), dtype=bool)
-        yield c > 0
-        yield np.log10(c + 1)
-        yield np.where(old, np.log10(np.maximum(r, 1) / np.maximum(c, 1)), 0)
-        yield from (r == k for k in range(1, RELIABLE + 1))
-        yield r > RELIABLE
-        yield ~old & (c > 0)
-        yield ~old & (c == 0)
-        yield np.zeros(len(c), dtype=bool)
-    doc_sums = [np.bincount(of_doc, v, len(ids)) for v in values()]
-    doc_sums = [v.astype("float32") if i in (2, 3) else _small(v) for i, v in enumerate(doc_sums)]
-
-    seen = pairs > 0
-    followed, of_history = np.unique(before[new_pair][seen], return_inverse=True)
-    times = pairs[seen]
-    history = _sums(of_history, len(followed), words[of_word[new_pair]][seen],
-                    *(times == k for k in range(1, RELIABLE + 1)), np.where(times > RELIABLE, times, 0))
-    history = list(map(_small, history))
-
-    out: dict[int, list[bytes | None]] = {}
-    for part, at in _slices(_part_of(ids, parts)):
-        out.setdefault(part, [None, None])[0] = _pack(ids[at], *(v[at] for v in doc_sums))
-    new = np.flatnonzero(~old)
-    asked, known = _part_of(before[new], parts), _part_of(followed, parts)
-    nothing = np.empty(0, dtype="int64")
-    facts, questions = dict(_slices(known)), dict(_slices(asked))
-    for part in facts.keys() | questions.keys():
-        f, q = facts.get(part, nothing), new[questions.get(part, nothing)]
-        out.setdefault(part, [None, None])[1] = pickle.dumps((
-            _pack(followed[f], *(h[f] for h in history)), _pack(before[q], doc[q])))
-    totals = [words.sum(), (words > 0).sum(), (words == 1).sum(), *((pairs == k).sum() for k in range(1, RELIABLE + 2))]
-    rows = [(part, *blobs, None) for part, blobs in out.items()] + [(0, None, None, [int(t) for t in totals])]
-    return pd.DataFrame(rows, columns=["part", "docs", "histories", "totals"])
+def _own_and_answers(messages: pd.DataFrame) -> tuple[tuple[np.ndarray, ...], dict[int, tuple[np.ndarray, ...]]]:
+    """What a pack kept for itself, and the answers it got by partition."""
+    own = messages["part"].isna()
+    answers = {int(p): _unpack(b) for p, b in zip(messages["part"][~own], messages["data"][~own])}
+    return _unpack(messages["data"][own].iloc[0]), answers
 
 
 def discounts(pairs: list[int]) -> np.ndarray:
@@ -211,46 +185,72 @@ def discounts(pairs: list[int]) -> np.ndarray:
     return np.array([*made, 1 - LEAST_DISCOUNT])
 
 
-def _free_mass(parts: int, discount: np.ndarray, word_scale: float, packed: pd.DataFrame) -> pd.DataFrame:
-    """Logarithm of free(h) / (1 - seen(h)) for the new pairs of each document, packed by document."""
-    both = [pickle.loads(b) for b in packed["histories"] if b is not None]
-    facts = _unpack(pd.Series([f for f, _ in both]), 3 + RELIABLE)
-    asked, doc = _unpack(pd.Series([q for _, q in both]), 2)
-    history, of = np.unique(facts[0], return_inverse=True)
-    following, *times = _sums(of, len(history), *facts[1:])
+def _score_known(parts: int, discount: np.ndarray, word_scale: float, unknown: float,
+                 messages: pd.DataFrame) -> pd.DataFrame:
+    """Score a pack's texts but for the free mass of predecessors, which it asks for."""
+    (ids, sizes, words, at), answers = _own_and_answers(messages)
+    before, after, of_pair = _pairs(at.astype("int64"), len(words))
+    part = _part_of(_keys(words, before, after), parts)
+    count, reports = np.zeros(len(part), dtype="int64"), np.zeros(len(part), dtype=bool)
+    for p, to in _slices(part):
+        count[to], reports[to] = answers[p]
+    c, r, reports = count[:len(words)], count[len(words):], reports[len(words):]
+
+    single = np.where(c > 0, c * word_scale, unknown)
+    kept = discount[np.clip(r, 1, RELIABLE + 1) - 1] * r
+    chance = np.where(r > 0, kept, single[after]) / np.maximum(c[before], 1)
+    doc = np.repeat(np.arange(len(ids)), sizes)
+    sums = [np.bincount(doc, v[of_pair], len(ids)) for v in (c[after] > 0, np.log10(c[after] + 1), np.log10(chance))]
+
+    new = np.flatnonzero(((r == 0) & (c[before] > 0))[of_pair])
+    asked, of_asked = np.unique(before[of_pair[new]], return_inverse=True)
+    told = reports & (r > 0)
+    history, of = np.unique(before[told], return_inverse=True)
+    times = r[told]
+    facts = [np.bincount(of, v, len(history)).astype("int64") for v in (
+        c[after][told], *(times == k for k in range(1, RELIABLE + 1)), np.where(times > RELIABLE, times, 0))]
+
+    pack = messages["pack"].iloc[0]
+    rows = [(pack, None, _pack(ids, sizes, *sums, words[asked], _small(of_asked), _small(doc[new])))]
+    to_tell, to_ask = (dict(_slices(_part_of(words[h], parts))) for h in (history, asked))
+    nothing = np.empty(0, dtype="int64")
+    for p in to_tell.keys() | to_ask.keys():
+        f, q = to_tell.get(p, nothing), to_ask.get(p, nothing)
+        rows.append((pack, p, _pack(words[history[f]], *(_small(v[f]) for v in facts), words[asked[q]])))
+    return pd.DataFrame(rows, columns=["pack", "part", "data"]).astype({"part": "Int64"})
+
+
+def _free_mass(discount: np.ndarray, word_scale: float, asked: pd.DataFrame) -> pd.DataFrame:
+    """Answer each pack with the logarithms of free(h) / (1 - seen(h)) of its predecessors."""
+    blobs = [_unpack(b) for b in asked["data"]]
+    words, *facts, _ = map(np.concatenate, zip(*blobs))
+    history, of = np.unique(words, return_inverse=True)
+    following, *times = (np.bincount(of, v, len(history)) for v in facts)
     free = sum((1 - d) * (k if k <= RELIABLE else 1) * t for k, (d, t) in enumerate(zip(discount, times), 1))
-    mass = np.log10(free / (1 - following * word_scale)) if len(history) else np.empty(0)
-    at = np.searchsorted(history, asked)
-    known = np.isin(asked, history)
-    value = np.zeros(len(asked))
-    value[known] = mass[at[known]]
-    ids, of_doc = np.unique(doc, return_inverse=True)
-    total = np.bincount(of_doc, value, len(ids))
-    none = np.zeros(len(ids), dtype="uint8")
-    return pd.DataFrame([(part, _pack(ids[at], *[none[at]] * (_DOC_VALUES - 1), total[at]))
-                         for part, at in _slices(_part_of(ids, parts))], columns=["part", "docs"])
+    mass = np.log10(free / (1 - following * word_scale))
+    return pd.DataFrame([(pack, part, _pack(mass[np.searchsorted(history, questions)])) for pack, part, (*_, questions)
+                         in zip(asked["pack"], asked["part"], blobs) if len(questions)], columns=["pack", "part", "data"])
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """Score every whole text with a model of the texts for which ``train`` holds.
 
     Letters A-Z are lower-cased, words are cut at white space, and each
-    text ends with one more token.  Returns one row per ``doc_id``:
+    text ends with one more token.  Returns one row per row of ``docs``:
     ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens`` and ``vocabulary`` (all and distinct training tokens),
     ``base_score`` (add-one word model) and ``score`` (the Katz model), both
     as log10 probabilities.  NULL and empty texts are one END.  Rows that
-    repeat a ``doc_id`` are scored together, as are all without one.
+    repeat a ``doc_id`` or have none are scored one by one.
     """
     texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(train, F.lit(False)).alias("train"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // (6 * PARTITION_TOKENS)
 
-    def count(packed: pd.DataFrame) -> pd.DataFrame:
-        return _count(parts, packed)
-
-    counted = freeze(_tokens(texts, parts).groupBy("part").applyInPandas(count, _PACKED))
+    packs = freeze(_ask_counts(texts, parts))
+    counted = freeze(packs.where("part is not null").groupBy("part").applyInPandas(
+        _count, _MESSAGE + ", totals array<long>"))
     totals = counted.where("totals is not null").select(F.posexplode("totals").alias("i", "n")).groupBy("i").agg(
         F.sum("n")).collect()
     n, vocabulary, once, *pairs = [t for _, t in sorted(map(tuple, totals))] or [0] * (4 + RELIABLE)
@@ -258,25 +258,26 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     unknown = (once + 0.5) / (n + 1)
     word_scale = (1 - unknown) / max(n, 1)
 
-    def free_mass(packed: pd.DataFrame) -> pd.DataFrame:
-        return _free_mass(parts, discount, word_scale, packed)
+    def score_known(messages: pd.DataFrame) -> pd.DataFrame:
+        return _score_known(parts, discount, word_scale, unknown, messages)
 
-    masses = (counted.where("histories is not null").groupBy("part")
-              .applyInPandas(free_mass, "part long, docs binary"))
+    def free_mass(asked: pd.DataFrame) -> pd.DataFrame:
+        return _free_mass(discount, word_scale, asked)
 
-    def gather(packed: pd.DataFrame) -> pd.DataFrame:
-        doc, *values = _unpack(packed["docs"], 1 + _DOC_VALUES)
-        ids, of_doc = np.unique(doc, return_inverse=True)
-        tokens, known, base, old, *rest = _sums(of_doc, len(ids), *values)
-        by_count, (new_known, new_unknown, mass) = rest[:RELIABLE + 1], rest[RELIABLE + 1:]
-        score = old + mass + new_known * np.log10(word_scale) + new_unknown * np.log10(unknown)
-        score += sum(m * np.log10(d) for m, d in zip(by_count, discount))
+    def finish(messages: pd.DataFrame) -> pd.DataFrame:
+        (ids, sizes, known, base, score, asked, of_asked, doc), answers = _own_and_answers(messages)
+        mass = np.zeros(len(asked))
+        for p, to in _slices(_part_of(asked, parts)):
+            mass[to], = answers[p]
         return pd.DataFrame({
-            "doc_id": ids, "n_tokens": tokens.astype("int64"), "n_known": known.astype("int64"),
-            "train_tokens": n, "vocabulary": vocabulary,
-            "base_score": base - tokens * np.log10(n + vocabulary + 1), "score": score})
-
-    scored = (counted.where("docs is not null").select("part", "docs").union(masses).groupBy("part").applyInPandas(
-        gather, "doc_id long, n_tokens long, n_known long, train_tokens long, vocabulary long, "
-                "base_score double, score double"))
+            "doc_id": ids, "n_tokens": sizes.astype("int64"), "n_known": known.astype("int64"),
+            "train_tokens": n, "vocabulary": vocabulary, "base_score": base - sizes * np.log10(n + vocabulary + 1),
+            "score": score + np.bincount(doc, mass[of_asked], len(ids))})
+
+    answers = counted.where("pack is not null").drop("totals")
+    known = freeze(packs.where("part is null").union(answers).groupBy("pack").applyInPandas(score_known, _MESSAGE))
+    masses = known.where("part is not null").groupBy("part").applyInPandas(free_mass, _MESSAGE)
+    scored = known.where("part is null").union(masses).groupBy("pack").applyInPandas(
+        finish, "doc_id long, n_tokens long, n_known long, train_tokens long, vocabulary long, "
+                "base_score double, score double")
     return scored.withColumn("doc_id", F.when(F.col("doc_id") != _NO_ID, F.col("doc_id")))
