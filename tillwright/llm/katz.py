@@ -39,9 +39,9 @@ from tillwright.llm.texts import chunks, texts_of
 from tillwright.operators.ordering import freeze
 
 #: Tokens of the corpus for each partition of counts.
-PARTITION_TOKENS = 4_000_000
+PARTITION_TOKENS = 2_000_000
 #: Tokens of a pack; the more, the less often the same pair is asked for.
-PACKED_TOKENS = 2_000_000
+PACKED_TOKENS = 1_000_000
 #: Pair counts up to this one are discounted by Good-Turing.
 RELIABLE = 5
 #: Part of larger counts that is set free, so that every predecessor has mass for other words.
@@ -70,16 +70,27 @@ def _words() -> _Words:
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    return zstandard.compress(pickle.dumps(columns), 1)
-
-
-def _unpack(blob: bytes) -> tuple[np.ndarray, ...]:
-    return pickle.loads(zstandard.decompress(blob))
-
-
-def _slices(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each partition number with the positions of its values."""
-    order = np.argsort(part, kind="stable")
+    """Compress columns, first all first bytes of a column, then all second ones; hashes, which ascend, as steps."""
+    steps = [np.diff(c, prepend=c.dtype.type(0)) if c.dtype == "uint64" else np.ascontiguousarray(c) for c in columns]
+    planes = [(c.dtype.str, c.view("uint8").reshape(-1, c.itemsize).T.tobytes()) for c in steps]
+    return zstandard.compress(pickle.dumps(planes), 1)
+
+
+def _unpack(blob: bytes) -> list[np.ndarray]:
+    columns = []
+    for kind, planes in pickle.loads(zstandard.decompress(blob)):
+        size = np.dtype(kind).itemsize
+        column = np.frombuffer(planes, "uint8").reshape(size, len(planes) // size).T.tobytes()
+        column = np.frombuffer(column, kind)
+        columns.append(np.cumsum(column, dtype="uint64") if column.dtype == "uint64" else column)
+    return columns
+
+
+def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each partition with the positions of its keys, in the order of the keys."""
+    mixed = keys * np.uint64(0x9E3779B97F4A7C15)
+    part = ((mixed >> np.uint64(32)) % np.uint64(parts)).astype("int64")
+    order = np.lexsort((keys, part))
     cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)) if len(part) else []
     for a, b in zip(cuts, cuts[1:]):
         yield int(part[order[a]]), order[a:b]
@@ -90,11 +101,6 @@ def _small(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
-def _part_of(values: np.ndarray, parts: int) -> np.ndarray:
-    mixed = values.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed >> np.uint64(32)) % np.uint64(parts)).astype("int64")
-
-
 def _pairs(at: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of tokens ``at`` numbered words, as predecessors and words, and the pair of each token."""
     codes, of_pair = np.unique(np.roll(at, 1) * n_words + at, return_inverse=True)
@@ -127,7 +133,7 @@ def _ask_counts(docs: DataFrame, parts: int) -> DataFrame:
         is_pair = np.arange(len(keys)) >= len(words)
         rows = [(pack, None, _pack(ids, _small(sizes), words, _small(at)))]
         rows += [(pack, part, _pack(keys[to], _small(counts[to]), is_pair[to]))
-                 for part, to in _slices(_part_of(keys, parts))]
+                 for part, to in _by_part(keys, parts)]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
             names=["pack", "part", "data"])
@@ -162,7 +168,7 @@ def _count(asked: pd.DataFrame) -> pd.DataFrame:
                         columns=["pack", "part", "data", "totals"]).astype({"pack": "Int64", "part": "Int64"})
 
 
-def _own_and_answers(messages: pd.DataFrame) -> tuple[tuple[np.ndarray, ...], dict[int, tuple[np.ndarray, ...]]]:
+def _own_and_answers(messages: pd.DataFrame) -> tuple[list[np.ndarray], dict[int, list[np.ndarray]]]:
     """What a pack kept for itself, and the answers it got by partition."""
     own = messages["part"].isna()
     answers = {int(p): _unpack(b) for p, b in zip(messages["part"][~own], messages["data"][~own])}
@@ -190,9 +196,9 @@ def _score_known(parts: int, discount: np.ndarray, word_scale: float, unknown: f
     """Score a pack's texts but for the free mass of predecessors, which it asks for."""
     (ids, sizes, words, at), answers = _own_and_answers(messages)
     before, after, of_pair = _pairs(at.astype("int64"), len(words))
-    part = _part_of(_keys(words, before, after), parts)
-    count, reports = np.zeros(len(part), dtype="int64"), np.zeros(len(part), dtype=bool)
-    for p, to in _slices(part):
+    keys = _keys(words, before, after)
+    count, reports = np.zeros(len(keys), dtype="int64"), np.zeros(len(keys), dtype=bool)
+    for p, to in _by_part(keys, parts):
         count[to], reports[to] = answers[p]
     c, r, reports = count[:len(words)], count[len(words):], reports[len(words):]
 
@@ -212,7 +218,7 @@ def _score_known(parts: int, discount: np.ndarray, word_scale: float, unknown: f
 
     pack = messages["pack"].iloc[0]
     rows = [(pack, None, _pack(ids, sizes, *sums, words[asked], _small(of_asked), _small(doc[new])))]
-    to_tell, to_ask = (dict(_slices(_part_of(words[h], parts))) for h in (history, asked))
+    to_tell, to_ask = (dict(_by_part(words[h], parts)) for h in (history, asked))
     nothing = np.empty(0, dtype="int64")
     for p in to_tell.keys() | to_ask.keys():
         f, q = to_tell.get(p, nothing), to_ask.get(p, nothing)
@@ -267,7 +273,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     def finish(messages: pd.DataFrame) -> pd.DataFrame:
         (ids, sizes, known, base, score, asked, of_asked, doc), answers = _own_and_answers(messages)
         mass = np.zeros(len(asked))
-        for p, to in _slices(_part_of(asked, parts)):
+        for p, to in _by_part(asked, parts):
             mass[to], = answers[p]
         return pd.DataFrame({
             "doc_id": ids, "n_tokens": sizes.astype("int64"), "n_known": known.astype("int64"),
