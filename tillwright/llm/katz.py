@@ -39,7 +39,7 @@ from tillwright.llm.texts import chunks, texts_of
 from tillwright.operators.ordering import freeze
 
 #: Tokens of the corpus for each partition of counts.
-PARTITION_TOKENS = 2_000_000
+PARTITION_TOKENS = 1_000_000
 #: Tokens of a pack; the more, the less often the same pair is asked for.
 PACKED_TOKENS = 1_000_000
 #: Pair counts up to this one are discounted by Good-Turing.
@@ -58,7 +58,7 @@ class _Words(dict):
     """64-bit hashes of words, remembered for those seen lately; never END."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         h = self[word] = xxhash.xxh64_intdigest(word) or 1
         return h
@@ -112,8 +112,8 @@ def _keys(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarra
     return np.concatenate([words, (words[before] + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F) + words[after]])
 
 
-def _ask_counts(docs: DataFrame, parts: int) -> DataFrame:
-    """Cut the texts into packs, each with its questions for the counts of its words and pairs."""
+def _packs(docs: DataFrame) -> DataFrame:
+    """Cut the texts into packs of numbered words."""
     def hashed(batch: pa.RecordBatch) -> list[np.ndarray]:
         texts = [t.lower().split() for t in texts_of(batch)]
         sizes = np.array([len(t) + 1 for t in texts])
@@ -127,16 +127,9 @@ def _ask_counts(docs: DataFrame, parts: int) -> DataFrame:
     def packed(pack: int, held: list[list[np.ndarray]]) -> pa.RecordBatch:
         word, sizes, ids, train = map(np.concatenate, zip(*held))
         words, at = np.unique(word, return_inverse=True)
-        before, after, of_pair = _pairs(at, len(words))
-        keys, taught = _keys(words, before, after), np.repeat(train, sizes)
-        counts = np.concatenate([np.bincount(at, taught), np.bincount(of_pair, taught)]).astype("int64")
-        is_pair = np.arange(len(keys)) >= len(words)
-        rows = [(pack, None, _pack(ids, _small(sizes), words, _small(at)))]
-        rows += [(pack, part, _pack(keys[to], _small(counts[to]), is_pair[to]))
-                 for part, to in _by_part(keys, parts)]
+        data = _pack(ids, _small(sizes), train, words, _small(at))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
-            names=["pack", "part", "data"])
+            [pa.array([pack]), pa.array([None], pa.int64()), pa.array([data])], names=["pack", "part", "data"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = TaskContext.get().partitionId() << 32
@@ -151,6 +144,25 @@ def _ask_counts(docs: DataFrame, parts: int) -> DataFrame:
     return docs.mapInArrow(run, _MESSAGE)
 
 
+def _ask_counts(packs: DataFrame, parts: int) -> DataFrame:
+    """Each pack's questions for the counts of its words and pairs, with their counts in its training texts."""
+    def questions(pack: int, data: bytes) -> pa.RecordBatch:
+        _, sizes, train, words, at = _unpack(data)
+        at, taught = at.astype("int64"), np.repeat(train, sizes)
+        before, after, of_pair = _pairs(at, len(words))
+        keys = _keys(words, before, after)
+        counts = np.concatenate([np.bincount(at, taught), np.bincount(of_pair, taught)]).astype("int64")
+        is_pair = np.arange(len(keys)) >= len(words)
+        rows = [(pack, part, _pack(keys[to], _small(counts[to]), is_pair[to])) for part, to in _by_part(keys, parts)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["pack", "part", "data"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pack, data in zip(batch.column("pack"), batch.column("data")):
+                yield questions(pack.as_py(), data.as_py())
+    return packs.mapInArrow(run, _MESSAGE)
+
+
 def _count(asked: pd.DataFrame) -> pd.DataFrame:
     """Answer each pack with the counts of its keys, and whether it is the one to report the key's pair."""
     blobs = [_unpack(b) for b in asked["data"]]
@@ -194,7 +206,7 @@ def discounts(pairs: list[int]) -> np.ndarray:
 def _score_known(parts: int, discount: np.ndarray, word_scale: float, unknown: float,
                  messages: pd.DataFrame) -> pd.DataFrame:
     """Score a pack's texts but for the free mass of predecessors, which it asks for."""
-    (ids, sizes, words, at), answers = _own_and_answers(messages)
+    (ids, sizes, _, words, at), answers = _own_and_answers(messages)
     before, after, of_pair = _pairs(at.astype("int64"), len(words))
     keys = _keys(words, before, after)
     count, reports = np.zeros(len(keys), dtype="int64"), np.zeros(len(keys), dtype=bool)
@@ -254,8 +266,8 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // (6 * PARTITION_TOKENS)
 
-    packs = freeze(_ask_counts(texts, parts))
-    counted = freeze(packs.where("part is not null").groupBy("part").applyInPandas(
+    packs = freeze(_packs(texts))
+    counted = freeze(_ask_counts(packs, parts).groupBy("part").applyInPandas(
         _count, _MESSAGE + ", totals array<long>"))
     totals = counted.where("totals is not null").select(F.posexplode("totals").alias("i", "n")).groupBy("i").agg(
         F.sum("n")).collect()
@@ -281,7 +293,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
             "score": score + np.bincount(doc, mass[of_asked], len(ids))})
 
     answers = counted.where("pack is not null").drop("totals")
-    known = freeze(packs.where("part is null").union(answers).groupBy("pack").applyInPandas(score_known, _MESSAGE))
+    known = freeze(packs.union(answers).groupBy("pack").applyInPandas(score_known, _MESSAGE))
     masses = known.where("part is not null").groupBy("part").applyInPandas(free_mass, _MESSAGE)
     scored = known.where("part is null").union(masses).groupBy("pack").applyInPandas(
         finish, "doc_id long, n_tokens long, n_known long, train_tokens long, vocabulary long, "
