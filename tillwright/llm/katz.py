@@ -13,11 +13,11 @@ of all words that follow h.  For any h this sums to one over the
 vocabulary and the unknown word.
 
 The corpus is read once and cut into packs of about ``PACKED_TOKENS``
-tokens.  A pack never sends its tokens.  It asks once for each distinct
-word and pair that it holds, adding how often these occur in its training
-texts, and gets back their counts in the whole corpus; then it asks for the
-free mass of the predecessors whose pairs are new.  So a word or pair that
-makes up a third of the corpus costs its partition one entry per pack.
+tokens.  A pack asks once for each distinct word and pair that it holds,
+adding how often these occur in its training texts, and gets back their
+counts in the whole corpus; then it asks for the free mass of the
+predecessors whose pairs are new.  So a word or pair that makes up a third
+of the corpus costs its partition one entry per pack, not one per token.
 """
 
 from __future__ import annotations
