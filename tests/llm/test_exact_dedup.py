@@ -35,3 +35,14 @@ def test_empty_table_and_missing_id(documents):
     assert without_exact_duplicates(documents([])).count() == 0
     rows = exact_duplicates(documents([(None, "a b"), (3, "ab"), (None, "other")])).collect()
     assert {(r.doc_id, r.keep_id, r.group_size) for r in rows} == {(None, None, 2), (3, None, 2), (None, None, 1)}
+
+
+def test_each_text_stays_once_whatever_its_id(documents):
+    texts = [(None, "one"), (None, "two"), (None, "t wo"), (None, "two"), (5, "three"), (5, "four"), (5, "four"),
+             (5, "one"), (2**63 - 1, "five"), (None, "five"), (None, None), (None, " ")]
+    docs = documents(texts)
+    kept = sorted((r.text_sha256, r.doc_id, r.keep_id) for r in exact_duplicates(docs).collect() if r.kept)
+    stay = [(5, "one"), (None, "two"), (5, "three"), (5, "four"), (2**63 - 1, "five"), (None, "")]
+    assert kept == sorted((hashlib.sha256(text.encode()).hexdigest(), i, i) for i, text in stay)
+    left = Counter((r.doc_id, r.text) for r in without_exact_duplicates(docs).collect())
+    assert left == Counter([(5, "one"), (None, "t wo"), (5, "three"), (5, "four"), (2**63 - 1, "five"), (None, " ")])
