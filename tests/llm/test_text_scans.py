@@ -96,6 +96,15 @@ def test_languages(spark, documents, odd_rows, small_dir):
     assert {r.lang_pred for r in language_id.identify_languages(documents(odd_rows), nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_training(documents, monkeypatch):
+    copied = [f"kopie nummer {i} van een tekst" for i in range(4)]
+    rows = [(i, copied[i % 4], "nl") for i in range(800)] + [(i, f"text number {i} of many", "en") for i in range(800)]
+    monkeypatch.setattr(language_id, "fit", sorted)
+    sample = language_id.learn_languages(documents(rows), documents=40)
+    assert [text for text, lang in sample if lang == "nl"] == copied
+    assert 15 < sum(lang == "en" for _, lang in sample) < 70
+
+
 def test_licence_phrases_and_notices(documents, odd_rows):
     part = "Permission is hereby granted free of charge to any person obtaining a copy of this software"
     rows = odd_rows + [

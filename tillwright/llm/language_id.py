@@ -244,17 +244,20 @@ def fit(samples: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
 def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of ``labelled``.
 
-    Of each language about ``documents`` documents are used, picked by a
-    hash of their text, so frequent languages don't crowd out rare ones
-    and the sample brought to one machine stays small at any input size.
+    Of each language about ``documents`` different texts are used, picked
+    by a hash, so frequent languages don't crowd out rare ones and the
+    sample brought to one machine stays small at any input size.  Copies of
+    a text count once: a language made up mostly of copies is learned too.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    digest = F.xxhash64("text")
+    different = labelled.select("lang", digest.alias("digest")).distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not sizes:
         return fit([])
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))])
-    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    return fit([tuple(r) for r in labelled.where(picked).collect()])
+    picked = F.pmod(digest, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
+    return fit([tuple(r) for r in labelled.where(picked).distinct().collect()])
 
 
 def _labelled(docs: DataFrame, model: LanguageModel) -> DataFrame:
