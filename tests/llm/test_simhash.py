@@ -74,3 +74,15 @@ def test_documents(documents, odd_rows):
     left = simhash.without_near_duplicates(documents(rows))
     assert {r.doc_id for r in left.collect()} == set(expected.values())
     assert simhash.near_duplicates(documents([])).count() == 0
+
+
+def test_rows_are_dropped_by_content_whatever_their_ids(spark):
+    text = "the cat sat on the mat by the old door"
+    rows = [(1, text, 1), (5, text.upper(), 2), (5, "ships sail over cold seas to far green lands", 3), (None, text, 4),
+            (None, "bread is baked in the early hours of each day", 5), (None, None, 6), (7, "", 7), (7, " ", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int")
+    left = simhash.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    kept = sorted(r[2] for r in left.collect())
+    assert kept in ([1, 3, 5, 7], [1, 3, 5, 8])
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0

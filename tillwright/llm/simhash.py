@@ -167,6 +167,13 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _with_root(prints: DataFrame) -> DataFrame:
+    """``prints`` with ``root``, the smallest fingerprint linked to each row's own, directly or through others."""
+    linked = components(fingerprint_links(prints.select("fingerprint").distinct()))
+    return prints.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        *prints.columns, F.coalesce("component", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """Groups of documents whose fingerprints are linked, directly or through others.
 
@@ -175,16 +182,24 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     the group.  NULL, empty and blank texts have fingerprint zero and are
     linked like any other.
     """
-    own = freeze(fingerprints(docs, words_per_shingle))
-    linked = components(fingerprint_links(own.select("fingerprint").distinct()))
-    rooted = own.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("root"))
+    rooted = _with_root(freeze(fingerprints(docs, words_per_shingle)))
     first = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(first, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """``docs`` with only the first document of each group left, all columns kept."""
-    gone = freeze(near_duplicates(docs, words_per_shingle).where("doc_id <> component_id").select("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row left of each group of near duplicates, all columns kept.
+
+    The row with the smallest ``doc_id`` stays; ids may be missing (these
+    rows come last) or repeated, as rows are told apart by a number of
+    their own.  The numbered rows are stored, since they may be numbered
+    differently when they are read again.
+    """
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own")
+    numbered = freeze(docs.select(whole, F.monotonically_increasing_id().alias("row")))
+    texts = numbered.select(F.struct("own.doc_id", "row").alias("doc_id"), "own.text")
+    rooted = _with_root(freeze(fingerprints(texts, words_per_shingle)))
+    order = F.struct(F.col("doc_id.doc_id").isNull(), "doc_id.doc_id", "doc_id.row")
+    stays = rooted.groupBy("root").agg(F.min(order).alias("first")).select("first.row")
+    return numbered.join(stays, "row", "left_semi").select("own.*")
