@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm import (bpe, decontamination, exact_dedup, importance, katz, language_id, licenses, line_dedup,
-                            simhash, warc)
+                            main_text, ngram_resampling, phrases, simhash, warc)
 from tillwright.sources.sinks import new_folder
 
 #: Time given to the page with id 0; the others follow a second apart, as the table has no capture times.
@@ -102,3 +102,19 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose texts are equal but for white space."""
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the longer documents, preferring words that are frequent in the benchmark."""
+    return ngram_resampling.draw_like_target(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's main text, with scores learned from the pages that mark their article."""
+    pages = table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.learn_weights(pages))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in every language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))

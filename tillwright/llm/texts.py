@@ -32,14 +32,16 @@ def texts_of(batch: pa.RecordBatch) -> list[bytes]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
 
-def with_results(docs: DataFrame, function: Callable[[list[bytes]], dict[str, object]], schema: str) -> DataFrame:
+def with_results(docs: DataFrame, function: Callable[[list[bytes]], dict[str, object]], schema: str,
+                 keep: list[str] | None = None) -> DataFrame:
     """Apply ``function`` to lists of UTF-8 texts, keeping each document's row beside its results.
 
     ``function`` returns equally long columns in the order of ``schema``.
-    The result has the whole input row as the struct ``row``, so that no
-    input column can clash with a new one.  NULL texts are passed as empty.
+    The result has the input row, or its columns ``keep``, as the struct
+    ``row``, so that no input column can clash with a new one.  NULL texts
+    are passed as empty.
     """
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep or docs.columns)).alias("row"),
                        F.coalesce("text", F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
