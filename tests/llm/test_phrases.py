@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from tillwright.llm.phrases import collocations
+from tillwright.llm.phrases import collocations, phrase_counts
 
 
 def expected_rows(rows, longest, min_count, covered, top):
@@ -46,5 +46,11 @@ def test_matches_plain_counting(spark, documents, odd_rows):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_windows_are_shuffled_once(documents):
+    plan = phrase_counts(documents([(1, "one two", "en")]), 4, 30)._jdf.queryExecution().executedPlan().toString()
+    # Once the windows and once the sums of single words.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_no_documents(documents):
     assert collocations(documents([])).count() == 0

@@ -1,10 +1,13 @@
 """Mining phrases whose words stand together more often than apart.
 
-Counting starts from windows: at every word, that word and the next ones
-of its piece.  A phrase's count is the sum over the windows it begins, so
-one shuffle of windows gives the counts of all phrase lengths.  Windows
-that share their first two words share a partition, where all phrases of
-two or more words are counted to the end and rare ones are dropped.
+A phrase can only be frequent if all pairs of neighbouring words in it
+are.  So pairs are counted first, by hash, and the frequent ones marked in
+a bitmap of fixed size.  Then come windows: at every word, that word and
+the next ones, as far as frequent pairs reach.  A phrase's count is the
+sum over the windows it begins, so one shuffle of windows gives the counts
+of all phrase lengths.  Windows that share their first two words share a
+partition, where all phrases of two or more words are counted to the end
+and rare ones are dropped.
 
 The frequent phrases are then kept as streams in prefix order (sorted by
 all words but the last) and in suffix order (all but the first).  Merge
@@ -15,12 +18,15 @@ each shorter phrase the count of its most frequent extension.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,46 +37,99 @@ from tillwright.operators.ordering import freeze
 PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 #: Language of documents without one.
 NO_LANGUAGE = "und"
-#: Windows turned into a column at once.
-BLOCK = 200_000
+#: Words taken on at once.
+BLOCK = 400_000
+#: Bits that mark frequent pairs, 16 MB in all.  Pairs that share a bit with a frequent one are counted for nothing,
+#: so on a corpus with far more frequent pairs than bits the windows are cut less, and the result is the same.
+PAIR_BITS = 1 << 27
+REMEMBERED_WORDS = 300_000
 
 
-def _windows(texts: list[bytes], length: int) -> Iterator[pa.Array]:
-    """The window at every word, as arrays of space-joined words; shorter at the end of a piece."""
-    end = [b""] * length
-    words: list[bytes] = list(end)
+class _Hashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        h = xxhash.xxh64_intdigest(word)
+        if len(word) <= 64:
+            self[word] = h
+        return h
+
+
+@functools.lru_cache(maxsize=1)
+def _hashes() -> _Hashes:
+    return _Hashes()
+
+
+def _blocks(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words in blocks of whole pieces, with the places of each piece's last word."""
+    words: list[bytes] = []
+    last: list[int] = []
     for text in texts:
         for piece in PIECE_END.split(text.lower()):
             own = piece.split()
             if own:
                 words += own
-                words += end
+                last.append(len(words) - 1)
             if len(words) >= BLOCK:
-                yield _joined(words, length)
-                words = list(end)
-    yield _joined(words, length)
+                yield words, np.array(last)
+                words, last = [], []
+    if words:
+        yield words, np.array(last)
 
 
-def _joined(words: list[bytes], length: int) -> pa.Array:
-    made = pa.array(map(b" ".join, zip(*(words[i:] for i in range(length)))), pa.binary()).cast(pa.string())
-    # A window that starts at an end mark starts with a space, or is empty.
-    made = made.filter(pc.invert(pc.match_substring_regex(made, "^( |$)")))
-    return pc.utf8_rtrim(made, " ")
+def _pairs(words: list[bytes], lang: str) -> np.ndarray:
+    """A hash of each word with the next one and the language."""
+    h = np.fromiter(map(_hashes().__getitem__, words), dtype="uint64", count=len(words))
+    key = (h ^ np.uint64(xxhash.xxh64_intdigest(lang))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(h, -1)
+    key ^= key >> np.uint64(29)
+    return (key * np.uint64(0xD6E8FEB86659FD93)).view("int64")
 
 
-def windows(docs: DataFrame, length: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n``: how often each window occurs, counted per batch of texts."""
-    texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text is not null")
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    for batch in chunks(batches):
+        for lang in pc.unique(batch.column("lang")).to_pylist():
+            own = batch.filter(pc.equal(batch.column("lang"), lang))
+            for words, last in _blocks(texts_of(own)):
+                yield lang, words, last
+
+
+def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap with the bit of every pair of neighbouring words that occurs ``min_count`` times in its language."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, last in _by_language(batches):
+            pairs, n = np.unique(np.delete(_pairs(words, lang), last), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+    bit = F.col("pair").bitwiseAND(F.lit(PAIR_BITS - 1))
+    found = (texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= min_count)
+             .groupBy(F.shiftright(bit, 6).alias("place")).agg(
+                 F.bit_or(F.expr("shiftleft(1L, cast(pair & 63 as int))")).alias("bits")).toArrow())
+    bitmap = np.zeros(PAIR_BITS // 64, dtype="int64")
+    bitmap[found.column("place").to_numpy()] = found.column("bits").to_numpy()
+    return bitmap
+
+
+def windows(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n``: how often each window occurs, counted per block of words."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            for lang in pc.unique(batch.column("lang")):
-                own = batch.filter(pc.equal(batch.column("lang"), lang))
-                for made in _windows(texts_of(own), length):
-                    counted = made.value_counts()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(counted)), counted.field("values"), counted.field("counts")],
-                        names=["lang", "phrase", "n"])
+        bitmap = shared.value
+        for lang, words, last in _by_language(batches):
+            pairs = _pairs(words, lang)
+            frequent = bitmap[(pairs & (PAIR_BITS - 1)) >> 6] >> (pairs & 63) & 1
+            frequent[last] = 0
+            reaches, length = frequent.copy(), 1 + frequent
+            for _ in range(longest - 2):
+                # The last word's pair is never frequent, so nothing reaches over the end.
+                frequent = np.roll(frequent, -1)
+                reaches &= frequent
+                length += reaches
+            made = pa.array([w if k == 1 else b" ".join(words[i:i + k])
+                             for i, (w, k) in enumerate(zip(words, length.tolist()))], pa.binary()).value_counts()
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(made)), made.field("values").cast(pa.string()), made.field("counts")],
+                names=["lang", "phrase", "n"])
     return texts.mapInArrow(run, "lang string, phrase string, n long")
 
 
@@ -83,7 +142,9 @@ def phrase_counts(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
 
     The phrase '' stands for all words of the language.
     """
-    dealt = (windows(docs, longest).withColumn("pair", _first("phrase", 2)).repartition("lang", "pair"))
+    texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text is not null")
+    dealt = (windows(texts, longest, min_count).repartition("lang", _first("phrase", 2))
+             .withColumn("pair", _first("phrase", 2)))
     begun = F.array_distinct(F.array(*(_first("phrase", k) for k in range(2, longest + 1))))
     counted = (dealt.select("lang", "pair", F.explode(begun).alias("phrase"), "n")
                .groupBy("lang", "pair", "phrase").agg(F.sum("n").alias("n")))
