@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from decimal import Decimal
 
 import pytest
@@ -55,6 +56,40 @@ def test_time_measures_of_a_chosen_period(star):
     assert values(star, "new_customers", ["country"], year) == {("Spain",): 2, ("France",): 1}
 
 
+def test_any_calendar_attributes_make_a_period(star):
+    for measure in ("revenue_previous_month", "revenue_previous_year", "revenue_yoy_growth", "revenue_running_total",
+                    "new_customers"):
+        by_label = values(star, measure, ["year_month"])
+        assert by_label and values(star, measure, ["year", "month_num"]) == {
+            (int(m[:4]), int(m[5:])): v for (m,), v in by_label.items()}
+        assert values(star, measure, ["year", "quarter"]) == {
+            (int(q[:4]), int(q[6:])): v for (q,), v in values(star, measure, ["year_quarter"]).items()}
+    assert values(star, "revenue_previous_month", ["month_name"]) == {("December",): 20, ("January",): 160, ("June",): 30}
+    assert values(star, "revenue_previous_year", ["date_key"]) == {(20101205,): 10, (20111105,): 20, (20120505,): 30,
+                                                                   (20121205,): 40, (20121206,): 50, (20121207,): 60}
+    assert values(star, "revenue_running_total", ["full_date"])[datetime.date(2011, 12, 6),] == 150
+
+
+def test_several_measures_read_the_fact_once_and_agree_with_single_ones(star):
+    names = ["total_revenue", "total_orders", "revenue_mom_growth", "new_customers", "repeat_purchase_rate"]
+    together = measures.evaluate_measures(star, names, by=["year_month", "country"])
+    assert "line_total" in str(star.fact_sales.columns) and star.fact_sales.inputFiles()[0] not in together.inputFiles()
+    for i, name in enumerate(names):
+        alone = measures.evaluate_measures(star, [name], by=["year_month", "country"]).where(F.col(name).isNotNull())
+        assert sorted(map(tuple, alone.collect())) == sorted(
+            (*r[:2], r[2 + i]) for r in together.collect() if r[2 + i] is not None)
+
+
+def test_segment_counts_repeat_over_other_attributes(star, spark):
+    rfm = spark.createDataFrame([(1, "Best"), (2, "Lost"), (3, "Lost")], "customer_key long, rfm_segment string")
+
+    def found(by):
+        return sorted(map(tuple, measures.evaluate_measures(star, ["customers_in_segment"], by=by, rfm=rfm).collect()))
+    assert found(["region"]) == [("Europe", 3), ("Other", 3)]
+    assert found(["rfm_segment", "region"]) == [("Best", "Europe", 1), ("Best", "Other", 1), ("Lost", "Europe", 2),
+                                                ("Lost", "Other", 2)]
+
+
 def test_sales_outside_the_calendar_count_where_no_period_is_asked_for(star):
     assert values(star, "revenue_pct_of_grand_total", ["dim_geography.country"]) == {
         ("France",): pytest.approx(70 / 300), ("Spain",): pytest.approx(230 / 300)}

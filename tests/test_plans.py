@@ -19,6 +19,11 @@ def test_month_filter_prunes_fact_files(spark, small_dir):
     fact = jobs.write_fact_layout(spark, small_dir)
     text = plan(fact.where(F.col("month_key") == 201012))
     assert "PartitionFilters: [isnotnull(month_key" in text and "201012" in text
+    days = fact.where(F.col("date_key").between(20101201, 20101205))
+    filters = re.search(r"PartitionFilters: \[([^]]*)\]", plan(days))[1]
+    assert "date_key" in filters and "20101201" in filters and "20101205" in filters
+    opened = days.select(F.input_file_name()).distinct().collect()
+    assert opened and all("/month_key=201012/date_key=2010120" in f[0] for f in opened)
 
 
 def test_views_read_only_needed_columns(spark, small_dir):

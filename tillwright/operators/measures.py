@@ -6,9 +6,13 @@ table's columns), the way a dashboard visual evaluates it per cell.
 
 Filters are applied to the small dimension tables first and reach the
 fact through key joins.  Time measures shift or accumulate calendar
-months.  With a period attribute (``year_month``, ``year_quarter`` or
-``year``) in ``by`` they do so per period, otherwise for all selected
-months as one period.
+months, and days where ``by`` has an attribute finer than a month.  The
+calendar attributes in ``by`` together make a period, for example a year
+and a month number; without any, all selected months are one period.
+
+The fact is joined with its dimensions once per set of filters and summed
+per group, month, customer and order; measures that share filters are
+derived from that stored reduction.
 
 Rows: when every ``by`` attribute comes from one table (or ``by`` is
 empty), there is one row per distinct value of that table after its
@@ -26,7 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillwright.functions.dates import date_key
 from tillwright.functions.numeric import divide_or_zero
+from tillwright.operators.ordering import freeze
 from tillwright.operators.star import Star
 from tillwright.operators.totals import MONEY, sales_totals
 from tillwright.operators.views import fact_month_index
@@ -40,7 +46,8 @@ TABLE_KEYS = {
 }
 # Lookup order for unqualified attribute names.
 RESOLUTION_ORDER = ("dim_date", "dim_geography", "dim_product", "dim_customer", "rfm_scores")
-PERIODS = ("year_month", "year_quarter", "year")
+# Calendar attributes that have one value per month.
+MONTHLY = ("month_name", "month_num", "quarter", "year", "year_month", "year_quarter")
 
 BASE = ("total_revenue", "total_orders", "unique_customers", "total_units_sold",
         "average_order_value", "average_unit_price", "customer_lifetime_value")
@@ -74,6 +81,9 @@ class MeasureContext:
         if unknown:
             raise ValueError(f"filters on unknown tables: {sorted(unknown)}")
         self.by = [self._resolve(b) for b in by]
+        self._stored: dict[tuple[str, ...], DataFrame] = {}
+        #: Whether several measures are asked for, which makes storing the reduced fact worthwhile.
+        self.store = False
         names = [a.name for a in self.by]
         if len(set(names)) != len(names):
             raise ValueError(f"grouping attributes collide: {names}")
@@ -84,7 +94,7 @@ class MeasureContext:
                 raise ValueError("this measure or grouping needs the RFM snapshot")
             return self.rfm
         if name == "dim_date":
-            return self.star.dim_date.withColumn("month_idx", _month_idx(F.col("full_date")))
+            return self.star.dim_date.withColumns({"month_idx": _month_idx(F.col("full_date")), "day": F.col("date_key")})
         return getattr(self.star, name)
 
     def _resolve(self, spec: str) -> Attribute:
@@ -103,14 +113,22 @@ class MeasureContext:
         return [a.name for a in self.by]
 
     @property
-    def period(self) -> Attribute | None:
-        for a in self.by:
-            if a.table == "dim_date" and a.column in PERIODS:
-                return a
-        return None
+    def periods(self) -> list[Attribute]:
+        return [a for a in self.by if a.table == "dim_date"]
+
+    @property
+    def time(self) -> str:
+        """The column in which time measures move: months, or days for attributes finer than a month."""
+        return "month_idx" if all(a.column in MONTHLY for a in self.periods) else "day"
 
-    def non_date(self) -> list[Attribute]:
-        return [a for a in self.by if a.table != "dim_date"]
+    def split_names(self) -> tuple[list[str], list[str]]:
+        """Names of the grouping attributes outside the calendar, and of those in it."""
+        return [a.name for a in self.by if a.table != "dim_date"], [a.name for a in self.periods]
+
+    def calendar(self, *times: Column) -> DataFrame:
+        """Distinct periods and times of the filtered calendar, at most one row per day."""
+        return self.filtered("dim_date").select(
+            *[F.col(a.column).alias(a.name) for a in self.periods], *times).distinct()
 
     def filtered(self, table: str, ignore: Sequence[str] = ()) -> DataFrame:
         df = self.table(table)
@@ -118,7 +136,7 @@ class MeasureContext:
             df = df.where(self.where[table])
         return df
 
-    def fact(self, ignore: Sequence[str] = (), extra_date: Sequence[str] = ()) -> DataFrame:
+    def fact(self, ignore: Sequence[str] = ()) -> DataFrame:
         """Fact rows in context, with the grouping attributes attached.
 
         The calendar is joined only for its attributes or filter, so
@@ -127,30 +145,35 @@ class MeasureContext:
         """
         f = self.star.fact_sales.select("date_key", "customer_key", "product_key", "geography_key",
                                         "invoice_no", "quantity", "line_total")
-        date_cols = {a.column: a.name for a in self.by if a.table == "dim_date"}
-        wanted = [c for c in extra_date if c not in date_cols]
-        if wanted or date_cols or ("dim_date" in self.where and "dim_date" not in ignore):
-            dates = self.filtered("dim_date", ignore).select(
-                "date_key", *wanted, *[F.col(c).alias(n) for c, n in date_cols.items()])
-            f = f.join(dates, "date_key")
-        f = f.withColumn("month_idx", fact_month_index())
+        if self.periods or ("dim_date" in self.where and "dim_date" not in ignore):
+            cols = [F.col(a.column).alias(a.name) for a in self.periods if a.column != "date_key"]
+            f = f.join(self.filtered("dim_date", ignore).select("date_key", *cols), "date_key")
+        f = f.withColumns({"month_idx": fact_month_index(), "day": F.col("date_key")})
         tables = {a.table for a in self.by} | {t for t in self.where if t in TABLE_KEYS}
         for table in RESOLUTION_ORDER[1:]:
             if table not in tables:
                 continue
-            cols = [F.col(a.column).alias(a.name) for a in self.by if a.table == table]
+            cols = [F.col(a.column).alias(a.name) for a in self.by if a.table == table and a.column != TABLE_KEYS[table]]
             has_filter = table in self.where and table not in ignore
-            if not cols and not has_filter:
+            if not has_filter and not any(a.table == table for a in self.by):
                 continue
             key = TABLE_KEYS[table]
-            side = self.filtered(table, ignore).select(key, *cols)
-            if table in ("dim_geography", "dim_product"):
-                side = side
-            f = f.join(side, key)
+            f = f.join(self.filtered(table, ignore).select(key, *cols), key)
         if "fact_sales" in self.where and "fact_sales" not in ignore:
             f = f.where(self.where["fact_sales"])
         return f
 
+    def reduced(self, ignore: Sequence[str] = ()) -> DataFrame:
+        """:meth:`fact`; where several measures need it, summed per group, month (or day), customer and order."""
+        if not self.store:
+            return self.fact(ignore)
+        ignore = tuple(t for t in ignore if t in self.where)
+        if ignore not in self._stored:
+            keys = dict.fromkeys([*self.names, "month_idx", self.time, "customer_key", "invoice_no"])
+            self._stored[ignore] = freeze(self.fact(ignore).groupBy(*keys).agg(
+                F.sum("line_total").alias("line_total"), F.sum("quantity").alias("quantity")))
+        return self._stored[ignore]
+
     def spine(self) -> DataFrame | None:
         """Rows of the result when all grouping attributes come from one table."""
         tables = {a.table for a in self.by}
@@ -182,7 +205,7 @@ def _merge(frames: list[DataFrame], names: list[str]) -> DataFrame:
 
 
 def _base(ctx: MeasureContext) -> DataFrame:
-    t = sales_totals(ctx.fact(), ctx.names, null_invoice_is_order=True)
+    t = sales_totals(ctx.reduced(), ctx.names, null_invoice_is_order=True)
     return t.select(
         *ctx.names,
         F.col("revenue").alias("total_revenue"),
@@ -195,51 +218,40 @@ def _base(ctx: MeasureContext) -> DataFrame:
     )
 
 
-def _period_months(ctx: MeasureContext) -> tuple[list[str], DataFrame]:
-    """Name of the period attribute, if any, and distinct (period, month_idx) of the filtered calendar.
-
-    There is at most one row per month.
-    """
-    p = [ctx.period] if ctx.period else []
-    return [a.name for a in p], ctx.filtered("dim_date").select(
-        *[F.col(a.column).alias(a.name) for a in p], "month_idx").distinct()
-
-
 def _shifted(ctx: MeasureContext, months: int, name: str) -> DataFrame:
-    """Revenue over the context's months moved back ``months``, summed per period.
+    """Revenue over the context's months (or days) moved back ``months``, summed per period.
 
-    The date filter is replaced by the shifted months; other filters stay.
+    The date filter is replaced by the shifted dates; other filters stay.
+    A day that the earlier month lacks moves to that month's last day.
     """
-    period, months_of = _period_months(ctx)
-    keys = [a.name for a in ctx.non_date()]
-    monthly = ctx.fact(ignore=("dim_date",)).groupBy(*keys, "month_idx").agg(
-        F.sum("line_total").alias("_rev"))
-    targets = F.broadcast(months_of.withColumnRenamed("month_idx", "_target"))
-    moved = monthly.withColumn("_target", F.col("month_idx") + months).join(targets, "_target")
-    return moved.groupBy(*keys, *period).agg(F.sum("_rev").cast(MONEY).alias(name))
+    keys, periods = ctx.split_names()
+    earlier = F.col("month_idx") - months if ctx.time == "month_idx" else date_key(F.add_months("full_date", -months))
+    wanted = F.broadcast(ctx.calendar(earlier.alias(ctx.time)))
+    moved = (ctx.reduced(ignore=("dim_date",)).groupBy(*keys, ctx.time).agg(F.sum("line_total").alias("_rev"))
+             .join(wanted, ctx.time))
+    return moved.groupBy(*keys, *periods).agg(F.sum("_rev").cast(MONEY).alias(name))
 
 
 def _running(ctx: MeasureContext) -> DataFrame:
-    """Revenue from the first selected month to the end of each period.
+    """Revenue from the first selected month (or day) to the end of each period.
 
-    A group keeps its total through months without sales, so an empty row
+    A group keeps its total through times without sales, so an empty row
     is added for the end of each period.  Windows hold one group's months.
     """
-    period, months = _period_months(ctx)
-    keys = [a.name for a in ctx.non_date()]
-    monthly = ctx.fact().groupBy(*keys, "month_idx").agg(F.sum("line_total").alias("_rev"))
-    ends = F.broadcast(months.groupBy(*period).agg(F.max("month_idx").alias("month_idx")))
-    groups = monthly.select(*keys).distinct().join(ends, how="cross") if keys else ends
-    empty = groups.select(*keys, "month_idx", F.lit(None).cast(MONEY).alias("_rev"))
-    series = monthly.unionByName(empty).groupBy(*keys, "month_idx").agg(F.sum("_rev").alias("_rev"))
-    w = Window.partitionBy(*keys).orderBy("month_idx").rowsBetween(Window.unboundedPreceding, 0)
-    run = series.withColumn("_run", F.sum("_rev").over(w)).join(ends, "month_idx")
-    return run.select(*keys, *period, F.col("_run").cast(DecimalType(38, 2)).alias("revenue_running_total"))
+    keys, periods = ctx.split_names()
+    series = ctx.reduced().groupBy(*keys, ctx.time).agg(F.sum("line_total").alias("_rev"))
+    ends = F.broadcast(ctx.calendar(F.col(ctx.time)).groupBy(*periods).agg(F.max(ctx.time).alias(ctx.time)))
+    groups = series.select(*keys).distinct().join(ends, how="cross") if keys else ends
+    empty = groups.select(*keys, ctx.time, F.lit(None).cast(MONEY).alias("_rev"))
+    series = series.unionByName(empty).groupBy(*keys, ctx.time).agg(F.sum("_rev").alias("_rev"))
+    w = Window.partitionBy(*keys).orderBy(ctx.time).rowsBetween(Window.unboundedPreceding, 0)
+    run = series.withColumn("_run", F.sum("_rev").over(w)).join(ends, ctx.time)
+    return run.select(*keys, *periods, F.col("_run").cast(DecimalType(38, 2)).alias("revenue_running_total"))
 
 
 def _grand_share(ctx: MeasureContext) -> DataFrame:
     """Revenue in context over revenue of the whole, unfiltered fact."""
-    cur = ctx.fact().groupBy(*ctx.names).agg(F.sum("line_total").alias("_rev"))
+    cur = ctx.reduced().groupBy(*ctx.names).agg(F.sum("line_total").alias("_rev"))
     grand = ctx.star.fact_sales.agg(F.sum("line_total").alias("_grand"))
     return cur.join(F.broadcast(grand), how="cross").select(
         *ctx.names, divide_or_zero("_rev", "_grand").alias("revenue_pct_of_grand_total"))
@@ -247,22 +259,21 @@ def _grand_share(ctx: MeasureContext) -> DataFrame:
 
 def _new_customers(ctx: MeasureContext, lookback: int = 12) -> DataFrame:
     """Customers active in the period's last month and idle in the ``lookback`` months before its first."""
-    period, months = _period_months(ctx)
-    keys = [a.name for a in ctx.non_date()]
-    active = ctx.fact(ignore=("dim_date",)).select(*keys, "customer_key", "month_idx").distinct()
-    own = Window.partitionBy(*keys, "customer_key")
-    active = active.withColumn("_months", F.collect_list("month_idx").over(own))
-    spans = F.broadcast(months.groupBy(*period).agg(
+    keys, periods = ctx.split_names()
+    months = ctx.reduced(ignore=("dim_date",)).groupBy(*keys, "customer_key").agg(
+        F.collect_set("month_idx").alias("_months"))
+    spans = F.broadcast(ctx.calendar(F.col("month_idx")).groupBy(*periods).agg(
         F.min("month_idx").alias("_first"), F.max("month_idx").alias("month_idx")))
+    active = months.select("*", F.explode("_months").alias("month_idx"))
     before = F.exists("_months", lambda m: (m < F.col("_first")) & (m >= F.col("_first") - lookback))
     return (active.join(spans, "month_idx").where(~before)
-            .groupBy(*keys, *period).agg(F.count(F.lit(1)).alias("new_customers")))
+            .groupBy(*keys, *periods).agg(F.count(F.lit(1)).alias("new_customers")))
 
 
 def _repeat_rate(ctx: MeasureContext) -> DataFrame:
     """Share of customers in context with more than one order in it."""
     orders = F.count_distinct("invoice_no") + F.max(F.col("invoice_no").isNull().cast("int"))
-    per_customer = ctx.fact().groupBy(*ctx.names, "customer_key").agg(orders.alias("_orders"))
+    per_customer = ctx.reduced().groupBy(*ctx.names, "customer_key").agg(orders.alias("_orders"))
     agg = per_customer.groupBy(*ctx.names).agg(
         F.count_if(F.col("_orders") > 1).alias("_repeat"), F.count(F.lit(1)).alias("_all"))
     return agg.select(*ctx.names, F.when(F.col("_repeat") > 0, F.col("_repeat") / F.col("_all"))
@@ -270,11 +281,18 @@ def _repeat_rate(ctx: MeasureContext) -> DataFrame:
 
 
 def _segment_counts(ctx: MeasureContext) -> DataFrame:
-    """Rows of the RFM snapshot per group; report filters do not rescore it."""
-    if any(a.table != "rfm_scores" for a in ctx.by):
-        raise ValueError("customers_in_segment groups by RFM snapshot columns only")
-    return ctx.filtered("rfm_scores").groupBy(*ctx.names).agg(
-        F.count(F.lit(1)).alias("customers_in_segment"))
+    """Rows of the RFM snapshot per group; report filters do not rescore it.
+
+    Attributes of other tables do not filter the snapshot, so its counts
+    are repeated for each of their values.
+    """
+    own = [F.col(a.column).alias(a.name) for a in ctx.by if a.table == "rfm_scores"]
+    counts = ctx.filtered("rfm_scores").groupBy(*own).agg(F.count(F.lit(1)).alias("customers_in_segment"))
+    for table in RESOLUTION_ORDER:
+        other = [F.col(a.column).alias(a.name) for a in ctx.by if a.table == table != "rfm_scores"]
+        if other:
+            counts = counts.join(ctx.filtered(table).select(*other).distinct(), how="cross")
+    return counts.select(*ctx.names, "customers_in_segment")
 
 
 def _segment_share(ctx: MeasureContext) -> DataFrame:
@@ -282,9 +300,8 @@ def _segment_share(ctx: MeasureContext) -> DataFrame:
     if ctx.rfm is None:
         raise ValueError("segment_revenue_share needs the RFM snapshot")
     keys = [a.name for a in ctx.by if a.table != "rfm_scores"]
-    num = ctx.fact()
-    num = num.groupBy(*ctx.names).agg(F.sum("line_total").alias("_rev"))
-    den = ctx.fact(ignore=("rfm_scores",)).groupBy(*keys).agg(F.sum("line_total").alias("_all"))
+    num = ctx.reduced().groupBy(*ctx.names).agg(F.sum("line_total").alias("_rev"))
+    den = ctx.reduced(ignore=("rfm_scores",)).groupBy(*keys).agg(F.sum("line_total").alias("_all"))
     # Grouped by caller-chosen attributes the denominator has no fixed size,
     # so it is joined plainly: adaptive execution broadcasts it only when the
     # measured shuffle output is small.  Without keys it is one row.
@@ -317,6 +334,7 @@ def evaluate_measures(star: Star, measures: Sequence[str], by: Sequence[str] = (
     ctx = MeasureContext(star, by, where, rfm)
     names = ctx.names
     frames: dict[str, DataFrame] = {}
+    ctx.store = len(measures) > 1 or any(m in GROWTH for m in measures)
 
     def need(kind: str, build) -> DataFrame:
         if kind not in frames:

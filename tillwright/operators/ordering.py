@@ -50,18 +50,23 @@ def freeze(df: DataFrame) -> DataFrame:
 def number_rows(df: DataFrame, order: Sequence[Column], name: str,
                 running: Sequence[tuple[str, str]] = (),
                 partitions: int | None = None,
-                total: str | None = None) -> DataFrame:
+                total: str | None = None,
+                keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``name`` = 1..n in ``order`` and optional running sums.
 
     ``order`` must make rows distinct, or identical rows take consecutive
     numbers in any order.  ``running`` lists ``(column, output)`` pairs;
     each output is the sum of ``column`` over rows 1..own number.
     ``total`` names an optional column holding the number of rows n.
+    ``keep`` lists the columns of the result; those that only serve the
+    order are then not stored.
     """
     n = _partition_count(df, partitions)
     stamped = (df.repartitionByRange(n, *order)
                .sortWithinPartitions(*order)
                .withColumn(_POS, F.monotonically_increasing_id()))
+    if keep:
+        stamped = stamped.select(*keep, _POS)
     frozen = freeze(stamped).withColumns({
         _PART: F.shiftright(F.col(_POS), 33).cast("int"),
         _LOCAL: F.col(_POS).bitwiseAND(F.lit(_LOW_BITS)),

@@ -86,7 +86,7 @@ product_choice AS (
 ),
 dim_product AS (
     SELECT
-        CAST(row_number() OVER (ORDER BY stock_code NULLS LAST) AS BIGINT) AS product_key,
+        CAST(row_number() OVER (ORDER BY stock_code NULLS FIRST) AS BIGINT) AS product_key,
         stock_code,
         spelling AS description,
         CAST(CAST((2 * CAST(price_sum * 100 AS HUGEINT) + lines) // (2 * lines) AS DECIMAL(38, 0)) / 100

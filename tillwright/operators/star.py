@@ -127,6 +127,15 @@ def chosen_descriptions(groups: DataFrame) -> DataFrame:
     )
 
 
+def priced_products(groups: DataFrame) -> DataFrame:
+    """``stock_code``, ``description`` and ``avg_unit_price`` from the lines per description."""
+    return chosen_descriptions(groups).select(
+        "stock_code", "description",
+        round_ratio(F.col("price_sum"), F.col("chosen_lines"), 2, num_scale=2)
+        .cast(DecimalType(10, 2)).alias("avg_unit_price"),
+    )
+
+
 def dim_product(sales: DataFrame) -> DataFrame:
     """One row per stock code sold with a description.
 
@@ -134,19 +143,23 @@ def dim_product(sales: DataFrame) -> DataFrame:
     smallest upper-cased text), shown by its smallest spelling;
     ``avg_unit_price`` is the exact mean price of that description's
     lines, rounded half away from zero to cents.  ``product_key`` follows
-    ``stock_code``.
+    ``stock_code``; lines without one are one product, numbered first.
     """
-    chosen = chosen_descriptions(product_description_groups(sales))
-    priced = chosen.select(
-        "stock_code", "description",
-        round_ratio(F.col("price_sum"), F.col("chosen_lines"), 2, num_scale=2)
-        .cast(DecimalType(10, 2)).alias("avg_unit_price"),
-    )
-    # A line without a stock code is numbered last, after every real code.
-    keyed = number_rows(priced, [F.col("stock_code").asc_nulls_last()], "product_key")
+    priced = priced_products(product_description_groups(sales))
+    keyed = number_rows(priced, [F.col("stock_code").asc_nulls_first()], "product_key")
     return keyed.select("product_key", "stock_code", "description", "avg_unit_price")
 
 
+def countries_with_region(lines: DataFrame, regions: DataFrame) -> DataFrame:
+    """The different countries of ``lines``, whatever their case, with their ``region``."""
+    countries = lines.where(F.col("country").isNotNull() & (F.col("country") != "")).groupBy(
+        F.upper("country").alias("country_key")).agg(F.min("country").alias("country"))
+    region_of = regions.groupBy(F.upper("country").alias("country_key")).agg(
+        F.min("region").alias("region"))
+    return countries.join(region_of, "country_key", "left").select(
+        "country", F.coalesce("region", F.lit("Other")).alias("region"))
+
+
 def dim_geography(clean: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per country on clean lines (cancellations included) with its region.
 
@@ -155,13 +168,8 @@ def dim_geography(clean: DataFrame, regions: DataFrame) -> DataFrame:
     matched ignoring case; unlisted countries get 'Other'.  Keys follow
     the upper-cased country.
     """
-    countries = clean.where(F.col("country").isNotNull() & (F.col("country") != "")).groupBy(
-        F.upper("country").alias("country_key")).agg(F.min("country").alias("country"))
-    region_of = regions.groupBy(F.upper("country").alias("country_key")).agg(
-        F.min("region").alias("region"))
-    labelled = countries.join(region_of, "country_key", "left").select(
-        "country_key", "country", F.coalesce("region", F.lit("Other")).alias("region"))
-    keyed = number_rows(labelled, [F.col("country_key").asc()], "geography_key")
+    labelled = countries_with_region(clean, regions)
+    keyed = number_rows(labelled, [F.upper("country").asc()], "geography_key")
     return keyed.select("geography_key", "country", "region")
 
 
@@ -171,24 +179,30 @@ def fact_sales(clean: DataFrame, customers: DataFrame, products: DataFrame,
 
     Product and geography keys are NULL when the dimension has no row.
     ``sales_key`` numbers the lines by time, then every other clean
-    column, NULLs first.  The customer dimension can be large and is
-    joined by shuffle (adaptive execution splits a dominant customer);
-    product and geography are broadcast when their checked size allows.
+    column, NULLs first.
+    """
+    keyed = number_rows(with_dimension_keys(clean, customers, products, geography),
+                        [F.col(c).asc_nulls_first() for c in FACT_ORDER], "sales_key", keep=FACT_COLUMNS[1:])
+    return keyed.select(*FACT_COLUMNS)
+
+
+def with_dimension_keys(clean: DataFrame, customers: DataFrame, products: DataFrame,
+                        geography: DataFrame) -> DataFrame:
+    """The sale lines with all their columns and the keys of the four dimensions.
+
+    No dimension is marked for broadcast: Spark does so where the measured
+    size allows, and adaptive execution splits a dominant customer.
     """
     sales = clean.where(F.col("is_cancellation") == 0)
     cust = customers.select("customer_id", "customer_key")
     prod = products.select("stock_code", "product_key")
     geo = geography.select(
         F.upper("country").alias("_country_key"), "geography_key")
-    joined = (sales
-              .join(cust, "customer_id", "left")
-              .join(prod, "stock_code", "left")
-              .join(geo, F.upper(sales["country"]) == geo["_country_key"], "left")
-              .withColumn("date_key", date_key("invoice_date")))
-    keyed = number_rows(joined, [F.col(c).asc_nulls_first() for c in FACT_ORDER], "sales_key")
-    return keyed.select(
-        "sales_key", "date_key", "customer_key", "product_key", "geography_key",
-        "invoice_no", "quantity", "unit_price", "line_total", "is_cancellation")
+    return (sales
+            .join(cust, "customer_id", "left")
+            .join(prod, "stock_code", "left")
+            .join(geo, F.upper(sales["country"]) == geo["_country_key"], "left")
+            .withColumn("date_key", date_key("invoice_date")))
 
 
 Materialise = Callable[[DataFrame, str], DataFrame]

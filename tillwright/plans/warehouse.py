@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.numeric import int_mean
 from tillwright.operators import views
 from tillwright.operators.star import CALENDAR_END, CALENDAR_START, Star, build_star
-from tillwright.sources.sinks import overwrite_table, write_fact_layout
+from tillwright.sources.sinks import overwrite_table, write_monthly
 
 WAREHOUSE_TABLES = ("clean_transactions", "dim_date", "dim_customer", "dim_product",
                     "dim_geography", "fact_sales")
@@ -28,7 +28,7 @@ def build_warehouse(spark: SparkSession, staging: DataFrame, regions: DataFrame,
     def materialise(df: DataFrame, name: str) -> DataFrame:
         target = f"{path}/{name}"
         if name == "fact_sales":
-            return write_fact_layout(df, target)
+            return write_monthly(df, target)
         return overwrite_table(df, target)
 
     return build_star(spark, staging, regions, start, end, materialise)

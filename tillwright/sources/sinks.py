@@ -1,4 +1,4 @@
-"""Table writers: idempotent overwrite and the month layout of the fact."""
+"""Table writers: idempotent overwrite and the layouts of the fact by month and by day."""
 
 from __future__ import annotations
 
@@ -54,11 +54,10 @@ def with_month_key(fact: DataFrame) -> DataFrame:
     return fact.withColumn("month_key", month_key_of_date_key("date_key"))
 
 
-def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
+def write_monthly(fact: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by ``month_key`` and return it read back.
 
-    One folder per month means a filter on ``month_key`` (or on a
-    ``date_key`` range combined with the month filter) opens only the
+    One folder per month means a filter on ``month_key`` opens only the
     matching months' files.  Rows are sorted by month and customer within
     each write task, which keeps files few per month and row groups
     selective on customer.
@@ -67,3 +66,18 @@ def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
     laid_out.write.mode("overwrite").partitionBy("month_key").parquet(path)
     read = fact.sparkSession.read.parquet(path)
     return read.select(*fact.columns, "month_key")
+
+
+def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
+    """Write the fact partitioned by ``month_key``, then ``date_key``, and return it read back.
+
+    A filter on either, also a range of dates, opens only the files of
+    matching days.  Rows are dealt to the write tasks by ranges of dates,
+    so a day has one file, or a few if it alone fills several tasks.  Suits
+    facts whose days fill whole files; smaller ones are read faster from
+    :func:`write_monthly`.
+    """
+    dealt = with_month_key(fact).repartitionByRange("date_key", "sales_key").sortWithinPartitions("date_key")
+    dealt.write.mode("overwrite").partitionBy("month_key", "date_key").parquet(path)
+    read = fact.sparkSession.read.parquet(path)
+    return read.select(*fact.columns, "month_key")
