@@ -320,3 +320,29 @@ def lapsed_customers(star: Star, factor: float = 3.0, min_purchase_days: int = 3
         F.col("days_since_last").cast("int").alias("days_since_last"),
         (F.col("days_since_last") / F.col("median_gap_days")).alias("overdue_ratio"),
     )
+
+
+def revenue_growth_drivers(sales: DataFrame, before: tuple[str, str], after: tuple[str, str]) -> DataFrame:
+    """Each product's part in the revenue change between two periods, split into price and volume.
+
+    Periods are (first, last) months as 'yyyy-MM'.  ``price_effect`` is what
+    the later units brought beyond their price in the earlier period;
+    everything else, and the whole change of new and dropped products, is
+    ``volume_effect``.
+    """
+    month = year_month("invoice_date")
+    periods = {"before": month.between(*before), "after": month.between(*after)}
+    lines = sales.where(periods["before"] | periods["after"])
+    sums = [F.coalesce(F.sum(F.when(during, F.col(column))), F.lit(0)).cast(kind).alias(f"{name}_{period}")
+            for name, column, kind in (("revenue", "line_total", MONEY), ("units", "quantity", "long"))
+            for period, during in periods.items()]
+    products = lines.groupBy("stock_code").agg(*sums)
+    rb, ra, ub, ua = (F.col(c) for c in ("revenue_before", "revenue_after", "units_before", "units_after"))
+    price = F.when((ub > 0) & (ua > 0), round_ratio(
+        ra.cast("decimal(25,2)") * ub - rb.cast("decimal(25,2)") * ua, ub, 2, num_scale=2)).otherwise(F.lit(0))
+    total = lines.agg(F.sum(F.when(periods["before"], F.col("line_total"))).cast("double").alias("_total"))
+    return attach_scalars(products, total).withColumns(
+        {"revenue_change": (ra - rb).cast(MONEY), "price_effect": price.cast(MONEY)}).select(
+        "stock_code", "revenue_before", "revenue_after", "units_before", "units_after", "revenue_change", "price_effect",
+        (F.col("revenue_change") - F.col("price_effect")).cast(MONEY).alias("volume_effect"),
+        safe_divide("revenue_change", "_total").alias("growth_contribution"))

@@ -1,4 +1,4 @@
-"""Feed monitoring and consistency checks: key validation, repeated lines,
+"""Feed monitoring and consistency checks: key validation, repeated and resent lines,
 per-file landing profile, customers with several countries and products
 with several descriptions."""
 
@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.cleaning import passes_rules, rule_columns
+from tillwright.operators.cleaning import CLEAN_COLUMNS, passes_rules, rule_columns
+from tillwright.operators.ordering import freeze
 from tillwright.operators.star import (
     Star, chosen_descriptions, customer_country, product_description_groups,
 )
@@ -104,3 +105,25 @@ def description_variants(sales: DataFrame) -> DataFrame:
         F.col("described_lines").cast("long"),
         F.col("chosen_lines").cast("long"))
 
+
+
+def remove_resent_lines(clean: DataFrame) -> DataFrame:
+    """Clean lines (with ``source_file``) without those that another file sent again.
+
+    A line that stands in several files is one export sent again; it is
+    kept as often as in the file that holds it most often.  All clean
+    columns have to be equal, NULL to NULL.
+
+    Nearly all lines stand in one file only.  So a hash per line tells
+    which ones may stand in several, and only those are brought together
+    by their whole content.
+    """
+    lines = freeze(clean.select(*CLEAN_COLUMNS, "source_file", F.xxhash64(*CLEAN_COLUMNS).alias("_hash")))
+    resent = (lines.groupBy("_hash").agg(F.min("source_file").alias("_first"), F.max("source_file").alias("_last"))
+              .where("_first <> _last").select("_hash"))
+    once = lines.join(resent, "_hash", "left_anti").select(*CLEAN_COLUMNS)
+    most = (lines.join(resent, "_hash", "left_semi")
+            .groupBy(*CLEAN_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*CLEAN_COLUMNS).agg(F.max("_n").alias("_n")))
+    repeated = most.select(*CLEAN_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    return once.unionByName(repeated.drop("_copy"))

@@ -9,17 +9,20 @@ needs it reads the stored tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators import (
-    approx, cleaning, dashboard, measures, quality, reports, timeseries, views,
+    approx, baskets, cleaning, customers, dashboard, measures, quality, reports, returns, timeseries, views,
 )
 from tillwright.operators import star as star_ops
 from tillwright.operators.star import Star
+from tillwright.plans import deliveries
 from tillwright.plans import warehouse as warehouse_jobs
+from tillwright.sources import sinks
 from tillwright.sources.sinks import new_folder, overwrite_table
 from tillwright.sources.staging import read_staging_table
 
@@ -74,6 +77,13 @@ def warehouse(spark: SparkSession, data_dir: str) -> Star:
     return warehouse_jobs.open_warehouse(spark, warehouse_path(spark, data_dir))
 
 
+def customer_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend of every customer with sales, before any scoring."""
+    star = warehouse(spark, data_dir)
+    return views.with_recency(views.customer_rfm(star.fact_sales)).join(
+        star.dim_customer.select("customer_key", "customer_id", "country"), "customer_key")
+
+
 def rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored RFM snapshot for ``data_dir``, written on first use in this session."""
     key = _key(spark, data_dir, "rfm:")
@@ -90,10 +100,19 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_jobs.table_row_counts(_rebuild(spark, data_dir))
 
 
+def load_warehouse_increment(spark: SparkSession, data_dir: str, second_from: str = "retail_20110601") -> DataFrame:
+    """Load the export files in two deliveries and return the sales with the keys they then have."""
+    lines, countries = staging(spark, data_dir), regions(spark, data_dir)
+    path = new_folder(spark, "deliveries")
+    deliveries.load_delivery(spark, lines.where(F.col("source_file") < second_from), countries, path)
+    loaded = deliveries.load_delivery(spark, lines, countries, path)
+    return loaded.star().fact_sales.drop("sales_key", "is_cancellation")
+
+
 def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact as stored, partitioned by month_key."""
-    fact = warehouse(spark, data_dir).fact_sales
-    return fact.select(*star_ops.FACT_COLUMNS, "month_key")
+    """Write the sales fact partitioned by month and day, so that date filters open only matching files."""
+    fact = warehouse(spark, data_dir).fact_sales.select(*star_ops.FACT_COLUMNS)
+    return sinks.write_fact_layout(fact, sinks.new_folder(spark, "fact_by_day"))
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,6 +422,42 @@ def lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.lapsed_customers(warehouse(spark, data_dir))
 
 
+def customer_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Customers in groups found in their recency, frequency and spend."""
+    return customers.customer_clusters(customer_values(spark, data_dir), k)
+
+
+def repurchase_prediction(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2011, 9, 10)) -> DataFrame:
+    """The chance of every customer to buy again within 90 days."""
+    return customers.repurchase_prediction(warehouse(spark, data_dir).sales, as_of)
+
+
+def net_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled units with the sales they reverse."""
+    return returns.net_cancellations(warehouse(spark, data_dir).clean)
+
+
+def remove_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines without those that a later file sent again."""
+    return quality.remove_resent_lines(cleaning.clean_transactions(staging(spark, data_dir), keep=("source_file",)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that at least one order in a hundred holds."""
+    return baskets.products_bought_together(warehouse(spark, data_dir).sales, min_support=0.01)
+
+
+def product_basket_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What orders with a product are worth beside others of the same size."""
+    return baskets.product_basket_value(warehouse(spark, data_dir).sales)
+
+
+def revenue_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products behind the revenue change from the first to the second year, by price and by volume."""
+    return dashboard.revenue_growth_drivers(
+        warehouse(spark, data_dir).sales, before=("2009-12", "2010-11"), after=("2010-12", "2011-11"))
+
+
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_products_by_month(warehouse(spark, data_dir), n=10)
 
@@ -429,6 +484,11 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.seasonal_decomposition(warehouse(spark, data_dir))
 
 
+def product_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, seasonal pattern and residual of every product's monthly revenue."""
+    return timeseries.product_seasonality(warehouse(spark, data_dir).sales)
+
+
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.revenue_forecast(warehouse(spark, data_dir), horizon=6)
 
@@ -452,10 +512,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = warehouse(spark, data_dir)
-    per = views.with_recency(views.customer_rfm(star.fact_sales)).join(
-        star.dim_customer.select("customer_key", "customer_id", "country"), "customer_key")
-    return approx.rfm_scores_approx(per, segment_rules(spark, data_dir))
+    return approx.rfm_scores_approx(customer_values(spark, data_dir), segment_rules(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
