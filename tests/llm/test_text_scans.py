@@ -41,6 +41,14 @@ def test_benchmark_items_within_the_budget_are_found():
             assert edits_in(dict(items)[m["item_id"]].split(), part) == m["edits"]
 
 
+def test_benchmark_items_in_text_without_spaces():
+    search = decontamination.ItemSearch([(1, "水在什么温度下开始沸腾？"), (2, "which gas do plants take in")])
+    assert decontamination.words_of("水在3月, été_1 ไป") == ["水", "在", "3", "月", "été_1", "ไ", "ป"]
+    found = search.matches("昨天老师问我们水在什么温度下开始沸腾，没有人回答。")
+    assert [(m["item_id"], m["edits"]) for m in found] == [(1, 0)]
+    assert search.matches("昨天老师问我们为什么天空是蓝色的，没有人回答。") == []
+
+
 def test_benchmark_in_blocks_and_odd_rows(spark, documents, odd_rows, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 1)
     benchmark = spark.createDataFrame(

@@ -52,6 +52,19 @@ def test_no_pages_and_missing_id(spark):
     assert (row.page_id, row.payload_bytes, row.record_type, row.refers_to) == (None, 0, "response", None)
 
 
+def test_capture_times_are_utc_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        pages = spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string").selectExpr(
+            "*", "timestamp_seconds(1704067200) as captured_at")
+        path = new_folder(spark, "archives")
+        warc.write_archives(pages, path)
+        assert [x.captured_at for x in warc.merge_index(warc.index_runs(spark, path)).collect()] == ["20240101000000"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_merge_of_any_number_of_runs():
     r = random.Random(2)
     for k in range(12):

@@ -25,14 +25,18 @@ ERROR_SHARE = 0.2
 #: Characters of benchmark text sent to the workers at once; larger benchmarks take several passes.
 BLOCK_CHARACTERS = 16_000_000
 
-_WORD = re.compile(r"\w+")
+#: Scripts written without spaces, each letter of which is a word: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
+_WORD = re.compile(rf"[^\W{UNSPACED}]+|(?!\W)[{UNSPACED}]")
+_ASCII_WORD = re.compile(r"\w+")
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()),
                                ("first_word", pa.int64()), ("last_word", pa.int64())]))
 
 
 def words_of(text: str) -> list[str]:
     """Lower-case words; punctuation and white space don't count."""
-    return _WORD.findall(text.lower())
+    return (_ASCII_WORD if text.isascii() else _WORD).findall(text.lower())
 
 
 def best_end(pattern: list[str], text: list[str]) -> tuple[int, int]:

@@ -84,8 +84,8 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.5, seed: i
     """
     ids = target_ids.select("doc_id").where("doc_id is not null").distinct()
     n = ids.count()
-    picked = ids.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000))
-                       < int(min(1.0, TARGET_DOCUMENTS / max(n, 1)) * 1_000_000))
+    picked = ids.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53))
+                       < min(1.0, TARGET_DOCUMENTS / max(n, 1)) * 2.0**53)
     target = bucket_counts(docs.join(F.broadcast(picked), "doc_id", "left_semi"))
     ratios = log_ratios(target, bucket_counts(docs))
 

@@ -256,7 +256,7 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     if not sizes:
         return fit([])
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))])
-    picked = F.pmod(digest, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
+    picked = F.pmod(digest, F.lit(2**53)) < share[F.col("lang")] * 2.0**53
     return fit([tuple(r) for r in labelled.where(picked).distinct().collect()])
 
 

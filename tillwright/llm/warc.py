@@ -61,12 +61,14 @@ def _records(pages: DataFrame) -> DataFrame:
 
     def identifier(page_id: Column) -> Column:
         return F.concat(F.lit(f"<{_ID_PREFIX}"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
+    # As text of a time without a zone, so that neither the session's zone nor its clock changes matter.
+    utc = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(captured_at))")
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20")
     header = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), kind),
         F.concat(F.lit("WARC-Record-ID: "), identifier(F.col("page_id"))),
-        F.concat(F.lit("WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.translate(utc.cast("string"), " ", "T"), F.lit("Z")),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), _sha1_base32(F.col("payload"))),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), identifier(F.col("first_id")))),
