@@ -166,3 +166,17 @@ def test_old_files_and_batches_without_sales(spark, first):
     sales = clean.where("is_cancellation = 0")
     assert sum(r.revenue for r in found["monthly"]) == sales.agg(F.sum("line_total")).first()[0]
     assert len(found["rfm"]) == sales.select("customer_id").distinct().count()
+
+
+def test_partial_sums_stay_in_few_folders(spark, tmp_path):
+    def merge(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for batch in range(7):
+        for _ in range(2):  # The second time stands for a replay after a failure.
+            rows = spark.createDataFrame([(batch % 3, 10 ** batch), (9, 1)], "k long, n long")
+            stored = ingest._add_to_levels(rows, str(tmp_path), batch, merge)
+        assert {r.k: r.n for r in merge(stored).collect()} == {9: batch + 1} | {
+            k: sum(10 ** b for b in range(k, batch + 1, 3)) for k in range(min(3, batch + 1))}
+        folders = {os.path.dirname(f) for f in stored.inputFiles()}
+        assert len(folders) == (batch + 1).bit_count() <= 3

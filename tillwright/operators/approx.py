@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.dates import year_month
 from tillwright.functions.numeric import round_ratio
+from tillwright.operators.ordering import freeze
 from tillwright.operators.totals import attach_scalars
 from tillwright.operators.views import RFM_COLUMNS, segment_cells
 
@@ -80,6 +81,7 @@ def rfm_scores_approx(per_customer: DataFrame, rules: DataFrame,
     ``per_customer`` carries the exact ``customer_key``, ``customer_id``,
     ``country``, ``recency_days``, ``frequency`` and ``monetary``.
     """
+    per_customer = freeze(per_customer)
     n = per_customer.count()
     ends = [i * (n // 5) + min(i, n % 5) for i in range(1, 6)]
     fractions = [max(0.0, (e - 0.5) / max(n, 1)) for e in ends[:4]]

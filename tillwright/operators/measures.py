@@ -309,12 +309,13 @@ def _segment_share(ctx: MeasureContext) -> DataFrame:
     return joined.select(*ctx.names, divide_or_zero("_rev", "_all").alias("segment_revenue_share"))
 
 
-def _growth(frame: DataFrame, current: str, previous: str, name: str) -> Column:
+def growth(current: str, previous: str) -> Column:
+    """Relative change; 0 where there is nothing to compare with, NULL where there is nothing at all."""
     r = F.col(current).cast("double")
     p = F.col(previous).cast("double")
     return (F.when(r.isNull() & p.isNull(), F.lit(None).cast("double"))
             .when(p.isNull() | (p == 0), F.lit(0.0))
-            .otherwise((F.coalesce(r, F.lit(0.0)) - p) / p).alias(name))
+            .otherwise((F.coalesce(r, F.lit(0.0)) - p) / p))
 
 
 def evaluate_measures(star: Star, measures: Sequence[str], by: Sequence[str] = (),
@@ -370,7 +371,7 @@ def evaluate_measures(star: Star, measures: Sequence[str], by: Sequence[str] = (
     out = []
     for m in measures:
         if m in GROWTH:
-            out.append(_growth(merged, "total_revenue", GROWTH[m], m))
+            out.append(growth("total_revenue", GROWTH[m]).alias(m))
         else:
             out.append(F.col(m))
     return merged.select(*names, *out)

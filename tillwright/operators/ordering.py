@@ -97,3 +97,43 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str,
         out = out.withColumn(total, F.col("_tw_all").cast("long"))
     drop = [_POS, _PART, _LOCAL, "_tw_off", "_tw_all"] + [f"_tw_off_{i}" for i in range(len(running))]
     return out.drop(*drop)
+
+
+#: Parts into which :func:`values_at_ranks` cuts a range of values per pass.
+_PARTS = 2048
+
+
+def values_at_ranks(df: DataFrame, series: Sequence[Column], wanted: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Exact order statistics of long columns without sorting.
+
+    ``wanted`` lists ``(index into series, rank)``, ranks starting at 1.
+    Returns for each the value at that rank and how many values are
+    smaller.  NULLs don't take part.  Each pass counts the values per part
+    of the ranges that still hold a wanted rank, and keeps the part with it:
+    a range of 63 bits, the largest allowed, takes six passes.  ``df``
+    should be stored.
+    """
+    if not wanted:
+        return []
+    limits = df.agg(*[f(c) for c in series for f in (F.min, F.max)]).first()
+    found = {w: (limits[2 * w[0]], limits[2 * w[0] + 1], 0) for w in wanted}
+    while ranges := sorted({(s, lo, hi) for (s, _), (lo, hi, _) in found.items() if lo < hi}):
+        width = [(hi - lo) // _PARTS + 1 for _, lo, hi in ranges]
+        places = [F.when(series[s].between(lo, hi), F.struct(
+            F.lit(i).alias("range"), F.call_function("div", series[s] - F.lit(lo), F.lit(w)).alias("part")))
+            for i, ((s, lo, hi), w) in enumerate(zip(ranges, width))]
+        counts: list[list[tuple[int, int]]] = [[] for _ in ranges]
+        for place, n in (df.select(F.explode(F.array_compact(F.array(*places))).alias("place"))
+                         .groupBy("place").count().collect()):
+            counts[place["range"]].append((place["part"], n))
+        for (s, rank), (lo, hi, below) in found.items():
+            if lo == hi:
+                continue
+            i = ranges.index((s, lo, hi))
+            for part, n in sorted(counts[i]):
+                if below + n >= rank:
+                    break
+                below += n
+            start = lo + part * width[i]
+            found[s, rank] = (start, min(hi, start + width[i] - 1), below)
+    return [(found[w][0], found[w][2]) for w in wanted]

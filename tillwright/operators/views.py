@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillwright.functions.dates import label_of_month_index
-from tillwright.functions.numeric import ntile_of_rank, round_ratio, safe_divide
-from tillwright.operators.ordering import number_rows
+from tillwright.functions.numeric import round_ratio, safe_divide
+from tillwright.operators.ordering import freeze, number_rows, values_at_ranks
 from tillwright.operators.star import Star
 from tillwright.operators.totals import MONEY, attach_scalars, sales_totals
 
@@ -75,7 +75,7 @@ def rank_products(totals: DataFrame) -> DataFrame:
     ranked = number_rows(
         totals, [F.col("total_revenue").desc(), F.col("product_key").asc()], "revenue_rank",
         running=[("total_revenue", "cumulative_revenue")])
-    grand = totals.agg(F.sum("total_revenue").cast(DecimalType(38, 2)).alias("grand_total_revenue"))
+    grand = ranked.agg(F.sum("total_revenue").cast(DecimalType(38, 2)).alias("grand_total_revenue"))
     out = attach_scalars(ranked, grand)
     return out.withColumns({
         "cumulative_revenue": F.col("cumulative_revenue").cast(DecimalType(38, 2)),
@@ -141,18 +141,28 @@ def score_rfm(per_customer: DataFrame, rules: DataFrame, tie: str = "customer_ke
     """Quintile scores, combined code, mean and segment for per-customer measures.
 
     ``per_customer`` holds ``recency_days``, ``frequency``, ``monetary``
-    and the tie-breaking column ``tie``.  Each score orders all customers
-    (recency descending, the others ascending, ties by ``tie``) and cuts
-    the order into five tiles whose sizes differ by at most one, larger
-    tiles first.  The orderings are range-partitioned, not windowed.
+    and the whole number ``tie``, which breaks ties.  Each score orders all
+    customers (recency descending, the others ascending, ties by ``tie``)
+    and cuts the order into five tiles whose sizes differ by at most one,
+    larger tiles first.  No customer is sorted: the last customer of each
+    tile is found by counting, and all others are compared with it.
     """
-    scored = per_customer
-    for measure, direction, score in (("recency_days", "desc", "r_score"),
-                                      ("frequency", "asc", "f_score"),
-                                      ("monetary", "asc", "m_score")):
-        order = F.col(measure).desc() if direction == "desc" else F.col(measure).asc()
-        scored = number_rows(scored, [order, F.col(tie).asc()], "_rank", total="_n")
-        scored = scored.withColumn(score, ntile_of_rank("_rank", "_n")).drop("_rank", "_n")
+    scored = freeze(per_customer)
+    n = scored.count()
+    measures = {"r_score": -F.col("recency_days").cast("long"), "f_score": F.col("frequency").cast("long"),
+                "m_score": (F.col("monetary") * 100).cast("long")}
+    series = list(measures.values())
+    ends = [i * (n // 5) + min(i, n % 5) for i in range(1, 5)] if n else []
+    wanted = [(s, end) for s in range(len(series)) for end in ends]
+    lasts = values_at_ranks(scored, series, wanted)
+    # Customers that share the last one's value: the tile ends within them, in the order of ``tie``.
+    sharing = [F.when(series[s] == value, F.col(tie)) for (s, _), (value, _) in zip(wanted, lasts)]
+    ties = values_at_ranks(scored, sharing, [
+        (i, end - below) for i, ((_, end), (_, below)) in enumerate(zip(wanted, lasts))])
+    for s, score in enumerate(measures):
+        beyond = [((series[s] > value) | ((series[s] == value) & (F.col(tie) > last))).cast("int")
+                  for (at, _), (value, _), (last, _) in zip(wanted, lasts, ties) if at == s]
+        scored = scored.withColumn(score, sum(beyond, F.lit(1)))
     cells = F.broadcast(segment_cells(rules))
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return scored.join(cells, ["r_score", "f_score", "m_score"], "left").withColumns({

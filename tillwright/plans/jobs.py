@@ -10,17 +10,19 @@ needs it reads the stored tables.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators import (
-    approx, baskets, cleaning, customers, dashboard, measures, quality, reports, returns, timeseries, views,
+    approx, baskets, cleaning, customers, dashboard, matrix, measures, quality, reports, returns, timeseries, views,
 )
 from tillwright.operators import star as star_ops
 from tillwright.operators.star import Star
-from tillwright.plans import deliveries
+from tillwright.plans import deliveries, refresh
 from tillwright.plans import warehouse as warehouse_jobs
 from tillwright.sources import sinks
 from tillwright.sources.sinks import new_folder, overwrite_table
@@ -412,6 +414,28 @@ def new_customers_by_quarter_and_year(spark: SparkSession, data_dir: str) -> Dat
         years.select(F.col("year").cast("string"), "new_customers"))
 
 
+def sales_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, orders, customers and growth of every place and period, with totals at every level."""
+    return matrix.sales_matrix(warehouse(spark, data_dir))
+
+
+def dashboard_tables(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """What the dashboard's pages show, each built from the same stored warehouse."""
+    star = warehouse(spark, data_dir)
+    special = {"top_countries": lambda: reports.top_countries(star, n=5),
+               "top_products": lambda: reports.top_products(product_performance(spark, data_dir), n=10)}
+    plain = (executive_kpis, revenue_yoy_trend, revenue_by_quarter, product_performance, rfm_scores, segment_actions,
+             geographic_sales, revenue_concentration, retention_matrix, cohort_size_trend, cohort_lifetime_value,
+             revenue_forecast, seasonal_decomposition, revenue_mom_growth)
+    return special | {job.__name__: functools.partial(job, spark, data_dir) for job in plain}
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every table of the dashboard, visible together, below ``path`` (a new folder if not given)."""
+    with _LOCK:  # The warehouse is not rebuilt between two tables.
+        return refresh.publish(spark, dashboard_tables(spark, data_dir), path or new_folder(spark, "dashboard"))
+
+
 def segment_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers moved from each RFM segment to each other between the two dates."""
     return dashboard.segment_transition_matrix(rfm_segment_migration(spark, data_dir))
