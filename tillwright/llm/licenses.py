@@ -24,7 +24,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Label and wording of common notices.
+#: Label and wording of common notices: the paragraphs that tell one licence from the others.
 TEMPLATES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the "
@@ -44,6 +44,52 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "licensed under CC BY-SA 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                    "International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                    "International License"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+            "to this work"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
+    ("gfdl", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+             "Documentation License"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at"),
+    ("epl-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("bsd-3-clause", "Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written "
+                     "permission"),
+    ("bsd-4-clause", "All advertising materials mentioning features or use of this software must display the "
+                     "following acknowledgement"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software"),
+    ("boost-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                  "software and accompanying documentation covered by this license to use, reproduce, display, "
+                  "distribute, execute, and transmit the Software, and to prepare derivative works of the Software"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in "
+                  "source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any "
+                  "means"),
+    ("ofl-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1"),
 ]
 
 #: Words in a row that count as a match, words that may lie between two matches, and share to be covered.
@@ -162,7 +208,11 @@ class LicenseScanner:
         return phrases, runs
 
     def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Label, first and last word and covered share of every notice that runs add up to."""
+        """Label, first and last word and covered share of every notice that runs add up to.
+
+        Licences share much of their wording.  So of overlapping notices of
+        different licences, only the one with more words covered counts.
+        """
         chains: dict[int, tuple[int, int, int, int]] = {}
         found = []
 
@@ -170,7 +220,7 @@ class LicenseScanner:
             first, last, _, covered = chains.pop(t)
             label, words = self.templates[t]
             if covered >= MIN_COVERED * len(words):
-                found.append((label, first, last - 1, covered / len(words)))
+                found.append((first, last - 1, label, covered, covered / len(words)))
 
         for end, length, state in runs:
             placed = {}
@@ -189,12 +239,18 @@ class LicenseScanner:
                 chains[t] = (end - length, end, ends[0], length)
         for t in list(chains):
             close(t)
-        return sorted(found, key=lambda s: s[1:3] + s[:1])
+        kept = []
+        for span in sorted(found):
+            while kept and kept[-1][1] >= span[0] and kept[-1][2] != span[2] and kept[-1][3:] < span[3:]:
+                kept.pop()
+            if not kept or kept[-1][1] < span[0] or kept[-1][2] == span[2]:
+                kept.append(span)
+        return [(label, first, last, share) for first, last, label, _, share in kept]
 
 
 @functools.lru_cache(maxsize=1)
-def _scanner() -> LicenseScanner:
-    return LicenseScanner(PHRASES, TEMPLATES)
+def _scanner(phrases: tuple[tuple[str, str], ...], templates: tuple[tuple[str, str], ...]) -> LicenseScanner:
+    return LicenseScanner(dict(phrases), list(templates))
 
 
 _PLACES = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64())]))
@@ -202,25 +258,31 @@ _SPANS = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()),
                              ("covered", pa.float64())]))
 
 
-def license_notices(docs: DataFrame) -> DataFrame:
+def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES,
+                    templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """Names of licences and notices in every whole text.
 
+    ``phrases`` maps names to labels, and ``templates`` lists labels with
+    the wording of a notice; both hold words of any number.
+
     Returns one row per input row: ``doc_id``, ``n_words``, ``phrases``
     (``label`` and ``first_word`` of every place where a licence is named)
     and ``spans`` (``label``, ``first_word``, ``last_word`` and ``covered``,
     the share of a template's words found there).  Texts without any, NULL
     and empty ones have empty lists.
     """
+    names, wordings = tuple(phrases.items()), tuple(templates)
+
     def run(texts: list[bytes]) -> dict[str, object]:
-        scanner = _scanner()
-        n_words, phrases, spans = [], [], []
+        scanner = _scanner(names, wordings)
+        n_words, places, spans = [], [], []
         for text in texts:
             words = words_of(text)
             named, runs = scanner.scan(words)
             n_words.append(len(words))
-            phrases.append([{"label": label, "first_word": i} for i, label in named])
+            places.append([{"label": label, "first_word": i} for i, label in named])
             spans.append([dict(zip(("label", "first_word", "last_word", "covered"), s)) for s in scanner.spans(runs)])
-        return {"n_words": pa.array(n_words, pa.int64()), "phrases": pa.array(phrases, _PLACES),
+        return {"n_words": pa.array(n_words, pa.int64()), "phrases": pa.array(places, _PLACES),
                 "spans": pa.array(spans, _SPANS)}
     return map_texts(docs, run, "n_words long, phrases array<struct<label:string, first_word:long>>, "
                                 "spans array<struct<label:string, first_word:long, last_word:long, covered:double>>")
