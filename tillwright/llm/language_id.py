@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -31,13 +33,13 @@ FEATURES = 1 << 16
 LEXICON_WORDS = 300
 STRETCH = 20
 ROUNDS = 25
-#: Words that are labelled at once, about.  Longer texts are cut into sequences of this length.
-BLOCK_WORDS = 50_000
 #: Words whose features a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CHAIN = 128
+#: Words that are labelled at once, about; a multiple of _CHAIN.
+BLOCK_WORDS = 400 * _CHAIN
 
 
 def words_of(text: str) -> list[str]:
@@ -45,7 +47,10 @@ def words_of(text: str) -> list[str]:
 
 
 def _blocks(texts: list[str]) -> Iterator[tuple[list[int], list[list[str]]]]:
-    """The words of all texts that have a letter, in blocks of bounded size: positions of texts, and their words."""
+    """The words of all texts that have a letter, in blocks: positions of texts, and their words.
+
+    A block has fewer than ``BLOCK_WORDS`` words, or a single text.
+    """
     owners: list[int] = []
     held: list[list[str]] = []
     size = 0
@@ -53,66 +58,82 @@ def _blocks(texts: list[str]) -> Iterator[tuple[list[int], list[list[str]]]]:
         words = words_of(text)
         if not any(c.isalpha() for w in words for c in w):
             continue
-        for at in range(0, len(words), BLOCK_WORDS):
-            owners.append(i)
-            held.append(words[at:at + BLOCK_WORDS])
-            size += len(held[-1])
-            if size >= BLOCK_WORDS:
-                yield owners, held
-                owners, held, size = [], [], 0
+        if held and size + len(words) >= BLOCK_WORDS:
+            yield owners, held
+            owners, held, size = [], [], 0
+        owners.append(i)
+        held.append(words)
+        size += len(words)
     if held:
         yield owners, held
 
 
-def features_of(word: str, lexicon: dict[str, int]) -> list[int]:
-    """Hashed features of a word: affixes, letter pairs and triples, and its place in the lexicon."""
+def features_of(word: str, lexicon: dict[str, int]) -> Iterator[int]:
+    """Hashed features of a word: affixes, its place in the lexicon, and all letter pairs and triples."""
     n = len(word)
     names = [f"{word[:k]}*" for k in (2, 3) if n > k] + [f"*{word[-k:]}" for k in (2, 3) if n > k]
-    marked = f"<{word}>"
-    names += [marked[i:i + k] for k in (2, 3) for i in range(min(n + 3 - k, 40))]
     if word in lexicon:
         names.append(f"#{lexicon[word]}")
         names.append(f"={word}")
-    return [zlib.crc32(x.encode()) % FEATURES for x in names]
+    marked = f"<{word}>"
+    parts = (marked[i:i + k] for k in (2, 3) for i in range(n + 3 - k))
+    return (zlib.crc32(x.encode()) % FEATURES for x in chain(names, parts))
 
 
 def _softmax_weights(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - scores.max(axis=-1, keepdims=True))
 
 
-def forward_backward(scores: np.ndarray, starts: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each label per word, and expected label changes, over many sequences at once.
-
-    ``scores`` (words x labels) holds sequences one after the other,
-    ``starts`` marks their first words, ``step`` scores the transitions.
-    All words form one chain that is cut into columns of equal length: the
-    columns' products of transition matrices are made side by side, joined
-    one after the other, and used to fill in the columns side by side.
-    """
+def _columns(scores: np.ndarray, starts: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of labels and starts of sequences in columns of ``_CHAIN`` words, and weights of transitions."""
     n, k = scores.shape
     columns = -(-n // _CHAIN)
     emit = np.ones((columns * _CHAIN, k))
     emit[:n] = _softmax_weights(scores)
     fresh = np.ones(columns * _CHAIN, dtype=bool)
     fresh[:n] = starts
-    emit, fresh = emit.reshape(columns, _CHAIN, k), fresh.reshape(columns, _CHAIN)
     move = np.exp(step - step.max())
     move /= move.sum(axis=1, keepdims=True).max()
+    return emit.reshape(columns, _CHAIN, k), fresh.reshape(columns, _CHAIN), move
+
 
-    def matrix(t: int) -> np.ndarray:
-        return np.where(fresh[:, t, None, None], 1.0 / k, move) * emit[:, t, None, :]
+def _matrix(emit: np.ndarray, fresh: np.ndarray, move: np.ndarray, t: int) -> np.ndarray:
+    """Transition into word ``t`` of every column."""
+    return np.where(fresh[:, t, None, None], 1.0 / len(move), move) * emit[:, t, None, :]
 
-    product = np.broadcast_to(np.eye(k), (columns, k, k))
+
+def _products(emit: np.ndarray, fresh: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """Each column's product of transitions, up to a factor."""
+    product = np.broadcast_to(np.eye(len(move)), (len(emit), *move.shape))
     for t in range(_CHAIN):
-        product = product @ matrix(t)
+        product = product @ _matrix(emit, fresh, move, t)
         product = product / product.sum(axis=(1, 2), keepdims=True)
+    return product
+
+
+def forward_backward(scores: np.ndarray, starts: np.ndarray, step: np.ndarray, before_first: np.ndarray | None = None,
+                     after_last: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each label per word, and expected label changes, over many sequences at once.
+
+    ``scores`` (words x labels) holds sequences one after the other,
+    ``starts`` marks their first words, ``step`` scores the transitions.
+    All words form one chain that is cut into columns of equal length: the
+    columns' products of transition matrices are made side by side, joined
+    one after the other, and used to fill in the columns side by side.
+    ``before_first`` and ``after_last`` weigh the labels by the words around
+    a part of a sequence, whose length must then fill its columns.
+    """
+    n, k = scores.shape
+    emit, fresh, move = _columns(scores, starts, step)
+    columns = len(emit)
+    product = _products(emit, fresh, move)
     into, out = np.empty((columns, k)), np.empty((columns, k))
-    v = np.full(k, 1.0 / k)
+    v = np.full(k, 1.0 / k) if before_first is None else before_first
     for c in range(columns):
         into[c] = v
         v = v @ product[c]
         v = v / v.sum()
-    v = np.ones(k)
+    v = np.ones(k) if after_last is None else after_last
     for c in range(columns - 1, -1, -1):
         out[c] = v
         v = product[c] @ v
@@ -122,12 +143,12 @@ def forward_backward(scores: np.ndarray, starts: np.ndarray, step: np.ndarray) -
     v = into
     for t in range(_CHAIN):
         before[t] = v
-        v = (v[:, None, :] @ matrix(t))[:, 0]
+        v = (v[:, None, :] @ _matrix(emit, fresh, move, t))[:, 0]
         v = v / v.sum(axis=1, keepdims=True)
     v = out
     for t in range(_CHAIN - 1, -1, -1):
         ahead[t] = v
-        v = (matrix(t) @ v[:, :, None])[:, :, 0]
+        v = (_matrix(emit, fresh, move, t) @ v[:, :, None])[:, :, 0]
         v = v / v.sum(axis=1, keepdims=True)
     before, ahead = (x.transpose(1, 0, 2).reshape(-1, k)[:n] for x in (before, ahead))
     emit, fresh = emit.reshape(-1, k)[:n], fresh.reshape(-1)[:n]
@@ -162,7 +183,9 @@ class LanguageModel:
         if new:
             flat, ends = _flat_features(new, self.lexicon)
             first = len(self.known)
-            self.scored[first:first + len(new)] = np.add.reduceat(self.weights[flat], ends[:-1], axis=0)
+            # Label by label, as very long words have very many features.
+            for label, weights in enumerate(np.ascontiguousarray(self.weights.T)):
+                self.scored[first:first + len(new), label] = np.add.reduceat(weights[flat], ends[:-1])
             self.known.update(zip(new, range(first, first + len(new))))
         return self.scored[np.fromiter(map(self.known.__getitem__, words), dtype="int64", count=len(words))]
 
@@ -173,6 +196,32 @@ class LanguageModel:
         starts[np.cumsum([0, *(len(t) for t in texts if t)])[:-1]] = True
         return forward_backward(self._rows(words).astype("float64"), starts, self.step)[0]
 
+    def long_text_languages(self, words: list[str]) -> np.ndarray:
+        """Sum of the probabilities of each language over the words of one text, held in parts of ``BLOCK_WORDS``.
+
+        What the words before and after a part say about its ends is worked
+        out first, so the parts give what the whole text would.
+        """
+        parts = [(words[i:i + BLOCK_WORDS], np.arange(i, min(i + BLOCK_WORDS, len(words))) == 0)
+                 for i in range(0, len(words), BLOCK_WORDS)]
+        k = len(self.labels)
+        before, products = [np.full(k, 1.0 / k)], []
+        for part, starts in parts:
+            products.append(_products(*_columns(self._rows(part).astype("float64"), starts, self.step)))
+            v = before[-1]
+            for product in products[-1]:
+                v = v @ product
+                v = v / v.sum()
+            before.append(v)
+        after, total = np.ones(k), np.zeros(k)
+        for (part, starts), first, columns in zip(parts[::-1], before[-2::-1], products[::-1]):
+            scores = self._rows(part).astype("float64")
+            total += forward_backward(scores, starts, self.step, first, after)[0].sum(axis=0)
+            for product in columns[::-1]:
+                after = product @ after
+                after = after / after.sum()
+        return total
+
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The language of most words of each text, weighted by probability, and its share."""
         labels, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
@@ -180,6 +229,9 @@ class LanguageModel:
             return labels, scores
         total, words = np.zeros((len(texts), len(self.labels))), np.zeros(len(texts))
         for owners, held in _blocks(texts):
+            if len(held[0]) > BLOCK_WORDS:
+                total[owners[0]], words[owners[0]] = self.long_text_languages(held[0]), len(held[0])
+                continue
             sizes = np.array([len(w) for w in held])
             np.add.at(total, owners, np.add.reduceat(self.word_languages(held), np.cumsum(sizes) - sizes, axis=0))
             np.add.at(words, owners, sizes)
@@ -190,8 +242,11 @@ class LanguageModel:
 
 
 def _flat_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    each = [features_of(w, lexicon) for w in words]
-    return np.array([f for x in each for f in x]), np.cumsum([0, *map(len, each)])
+    flat, ends = array("q"), [0]
+    for word in words:
+        flat.extend(features_of(word, lexicon))
+        ends.append(len(flat))
+    return np.array(flat), np.array(ends)
 
 
 def fit(samples: list[tuple[str, str]], seed: int = 0) -> LanguageModel:
