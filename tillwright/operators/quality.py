@@ -40,12 +40,14 @@ def validate_keys(star: Star) -> DataFrame:
 def duplicate_lines(staging: DataFrame) -> DataFrame:
     """Raw lines exported more than once (all eight export fields equal, NULLs equal).
 
-    Copies of a line are first combined map-side per file, so even a line
-    repeated across a large share of the feed reaches the shuffle as one
-    row per task and file.  (Hash-partitioning on the line first would
-    save one shuffle but send every copy of such a line to one task.)
+    Nearly all lines occur once.  So hashes are counted first, and only
+    lines whose hash occurs again are compared in full: the text of the
+    others is never shuffled.
     """
-    return staging.groupBy(*EXPORT_COLUMNS).agg(
+    line = F.xxhash64(*EXPORT_COLUMNS).alias("line")
+    again = staging.groupBy(line).count().where("count > 1").select("line")
+    candidates = staging.select(*EXPORT_COLUMNS, "source_file", line).join(again, "line", "left_semi")
+    return candidates.groupBy(*EXPORT_COLUMNS).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("source_file").alias("files"),
     ).where(F.col("occurrences") > 1)
