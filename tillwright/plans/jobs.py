@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators import (
-    approx, baskets, cleaning, customers, dashboard, matrix, measures, quality, reports, returns, timeseries, views,
+    approx, baskets, cleaning, customers, dashboard, matrix, measures, quality, recommendations, reports, returns,
+    timeseries, views,
 )
 from tillwright.operators import star as star_ops
 from tillwright.operators.star import Star
@@ -456,6 +457,11 @@ def repurchase_prediction(spark: SparkSession, data_dir: str, as_of: dt.date = d
     return customers.repurchase_prediction(warehouse(spark, data_dir).sales, as_of)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2011, 9, 10)) -> DataFrame:
+    """Ten products for every customer that they haven't bought yet and are likely to buy next."""
+    return recommendations.recommend_products(warehouse(spark, data_dir).sales, as_of)
+
+
 def net_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled units with the sales they reverse."""
     return returns.net_cancellations(warehouse(spark, data_dir).clean)
