@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tillwright.llm import simhash
 from tillwright.llm.components import components
@@ -86,3 +87,9 @@ def test_rows_are_dropped_by_content_whatever_their_ids(spark):
     kept = sorted(r[2] for r in left.collect())
     assert kept in ([1, 3, 5, 7], [1, 3, 5, 8])
     assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_sought_keys_are_never_broadcast(spark):
+    prints = spark.range(100).select(F.col("id").alias("fingerprint"))
+    plan = simhash.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

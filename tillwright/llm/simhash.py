@@ -159,11 +159,15 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     ``prints`` has the distinct fingerprints.  A pair can come several
     times and in either direction.  The distance is checked as part of the
     join, so only real links leave it.
+
+    Every fingerprint looks up dozens of keys.  Spark takes the keys for as
+    small as the fingerprints they are made from and would send them all
+    through the driver, so the join is told to be a merge join.
     """
     filed = _keyed(prints, sought=False).withColumnRenamed("fingerprint", "a")
     looking = _keyed(prints, sought=True).withColumnRenamed("fingerprint", "b")
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (filed.join(looking, (filed["key"] == looking["key"]) & differing.between(1, MAX_DISTANCE))
+    return (filed.hint("merge").join(looking, (filed["key"] == looking["key"]) & differing.between(1, MAX_DISTANCE))
             .select("a", "b"))
 
 
