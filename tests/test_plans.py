@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from tillwright.operators import cleaning, dashboard, measures, reports, views
+from tillwright.operators import star as star_ops
 from tillwright.plans import jobs
 
 
@@ -46,6 +47,17 @@ def test_cleaning_parses_each_value_once(spark, small_dir):
     assert "Generate inline" in text
 
 
+def test_month_first_times_are_cut_without_a_pattern(spark, small_dir):
+    text = plan(cleaning.clean_transactions(jobs.staging(spark, small_dir)))
+    assert "split(" not in text
+
+
+def test_descriptions_are_counted_without_sorting_the_lines(spark, small_dir):
+    text = plan(star_ops.product_description_groups(jobs.warehouse(spark, small_dir).sales))
+    by_line = [line for line in text.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate(" in by_line
+
+
 def test_relational_queries_stay_in_the_jvm(spark, small_dir):
     star = jobs.warehouse(spark, small_dir)
     rules = jobs.segment_rules(spark, small_dir)
