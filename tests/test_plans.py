@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators import cleaning, dashboard, measures, reports, views
 from tillwright.operators import star as star_ops
+from tillwright.operators.totals import sales_totals
 from tillwright.plans import jobs
 
 
@@ -58,6 +59,21 @@ def test_descriptions_are_counted_without_sorting_the_lines(spark, small_dir):
     assert "HashAggregate(" in by_line
 
 
+def test_distinct_counts_do_not_multiply_the_sales(spark, small_dir):
+    assert "Expand" not in plan(views.product_totals(jobs.warehouse(spark, small_dir).fact_sales))
+
+
+def test_orders_and_customers_are_counted_once_per_group(spark):
+    sales = spark.createDataFrame(
+        [("a", "1", 7), ("a", "1", 8), ("a", "2", 7), ("a", None, 7), (None, "1", 7), (None, "1", 7), ("b", None, None)],
+        "place string, invoice_no string, customer_key long").selectExpr("*", "2.50 line_total", "3 quantity")
+    columns = ("place", "revenue", "units", "lines", "orders", "customers")
+    for null_is_order, orders in ((False, (2, 1, 0)), (True, (3, 1, 1))):
+        found = sales_totals(sales, ["place"], null_invoice_is_order=null_is_order).select(*columns).collect()
+        assert {r.place: tuple(r)[1:] for r in found} == {
+            "a": (10, 12, 4, orders[0], 2), None: (5, 6, 2, orders[1], 1), "b": (2.5, 3, 1, orders[2], 0)}
+
+
 def test_relational_queries_stay_in_the_jvm(spark, small_dir):
     star = jobs.warehouse(spark, small_dir)
     rules = jobs.segment_rules(spark, small_dir)
