@@ -93,3 +93,10 @@ def test_sought_keys_are_never_broadcast(spark):
     prints = spark.range(100).select(F.col("id").alias("fingerprint"))
     plan = simhash.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_rows_that_stay_are_never_broadcast(spark):
+    docs = spark.range(20).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    plan = simhash.without_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "ShuffledHashJoin" in joins[0] and "LeftSemi" in joins[0]

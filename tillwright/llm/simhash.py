@@ -199,6 +199,9 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> Data
     rows come last) or repeated, as rows are told apart by a number of
     their own.  The numbered rows are stored, since they may be numbered
     differently when they are read again.
+
+    The rows that stay are as many as the documents, so they are never
+    gathered at the driver for a broadcast.
     """
     whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own")
     numbered = freeze(docs.select(whole, F.monotonically_increasing_id().alias("row")))
@@ -206,4 +209,4 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> Data
     rooted = _with_root(freeze(fingerprints(texts, words_per_shingle)))
     order = F.struct(F.col("doc_id.doc_id").isNull(), "doc_id.doc_id", "doc_id.row")
     stays = rooted.groupBy("root").agg(F.min(order).alias("first")).select("first.row")
-    return numbered.join(stays, "row", "left_semi").select("own.*")
+    return numbered.join(stays.hint("shuffle_hash"), "row", "left_semi").select("own.*")
