@@ -102,3 +102,21 @@ def test_lapsed_customers_shuffle_once_by_customer(spark, small_dir):
     first_exchange = next(i for i, line in enumerate(below) if "Exchange hashpartitioning(customer_key" in line
                           and "date_key" in line)
     assert any("HashAggregate" in line for line in below[first_exchange + 1:])
+
+
+def test_sales_are_numbered_before_dimensions_are_joined(spark, small_dir, monkeypatch):
+    star = jobs.warehouse(spark, small_dir)
+    inputs, number_rows = [], star_ops.number_rows
+
+    def watched(df, *args, **kwargs):
+        inputs.append(plan(df))
+        return number_rows(df, *args, **kwargs)
+
+    monkeypatch.setattr(star_ops, "number_rows", watched)
+    fact = star_ops.fact_sales(star.clean, star.dim_customer, star.dim_product, star.dim_geography)
+    # Numbering samples its input, so a join in it would run twice.
+    assert len(inputs) == 1 and "Join" not in inputs[0]
+    # Lines that are shuffled for a large dimension leave their descriptions behind.
+    assert "description" not in plan(fact)
+    stored = star.fact_sales.select(*fact.columns)
+    assert fact.count() == stored.count() and fact.exceptAll(stored).isEmpty()
