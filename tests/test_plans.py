@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillwright.operators import cleaning, dashboard, measures, reports, views
+from tillwright.operators import cleaning, dashboard, measures, quality, reports, views
 from tillwright.operators import star as star_ops
 from tillwright.operators.totals import sales_totals
 from tillwright.plans import jobs
@@ -120,3 +120,19 @@ def test_sales_are_numbered_before_dimensions_are_joined(spark, small_dir, monke
     assert "description" not in plan(fact)
     stored = star.fact_sales.select(*fact.columns)
     assert fact.count() == stored.count() and fact.exceptAll(stored).isEmpty()
+
+
+def test_lines_that_occur_once_are_not_shuffled_to_find_repeated_ones(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "SortMergeJoin" not in plan(quality.duplicate_lines(jobs.staging(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_lines_that_share_a_mark_by_chance_are_told_apart(spark, small_dir, monkeypatch):
+    lines = jobs.staging(spark, small_dir)
+    expected = quality.duplicate_lines(lines).collect()
+    monkeypatch.setattr(quality, "_WORDS", 1)
+    assert expected and sorted(map(str, quality.duplicate_lines(lines).collect())) == sorted(map(str, expected))

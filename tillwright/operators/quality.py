@@ -4,6 +4,7 @@ with several descriptions."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,16 +38,35 @@ def validate_keys(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: Words of 64 bits in the table of :func:`mark_repeated`, a power of two: at most about 40 MB to broadcast.
+_WORDS = 1 << 20
+
+
+def mark_repeated(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``lines`` with ``repeated``, which is False only if no other line has the same ``columns``.
+
+    All that is shuffled of a line is its hash.  Hashes that occur again set
+    a bit each in a table of fixed size, which can be broadcast however many
+    they are.  A line that meets a set bit by chance is marked as well, so
+    marked lines still have to be compared.
+    """
+    line, word, bit = F.xxhash64(*columns).alias("_line"), F.expr(f"shiftright(_line, 6) & {_WORDS - 1}"), "int(_line & 63)"
+    # Dealt by hash first: hashes hardly ever repeat within a task, so combining them there would only fill its memory.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    again = lines.select(line).repartition(tasks, "_line").groupBy("_line").count().where("count > 1")
+    table = again.groupBy(word.alias("_word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("_bits"))
+    return (lines.select("*", line).withColumn("_word", word).join(F.broadcast(table), "_word", "left")
+            .withColumn("repeated", F.expr(f"coalesce(getbit(_bits, {bit}) = 1, false)"))
+            .drop("_line", "_word", "_bits"))
+
+
 def duplicate_lines(staging: DataFrame) -> DataFrame:
     """Raw lines exported more than once (all eight export fields equal, NULLs equal).
 
-    Nearly all lines occur once.  So hashes are counted first, and only
-    lines whose hash occurs again are compared in full: the text of the
-    others is never shuffled.
+    Nearly all lines occur once.  So only lines that :func:`mark_repeated`
+    marks are compared in full: the text of the others is never shuffled.
     """
-    line = F.xxhash64(*EXPORT_COLUMNS).alias("line")
-    again = staging.groupBy(line).count().where("count > 1").select("line")
-    candidates = staging.select(*EXPORT_COLUMNS, "source_file", line).join(again, "line", "left_semi")
+    candidates = mark_repeated(staging.select(*EXPORT_COLUMNS, "source_file"), EXPORT_COLUMNS).where("repeated")
     return candidates.groupBy(*EXPORT_COLUMNS).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("source_file").alias("files"),
