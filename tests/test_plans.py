@@ -136,3 +136,13 @@ def test_lines_that_share_a_mark_by_chance_are_told_apart(spark, small_dir, monk
     expected = quality.duplicate_lines(lines).collect()
     monkeypatch.setattr(quality, "_WORDS", 1)
     assert expected and sorted(map(str, quality.duplicate_lines(lines).collect())) == sorted(map(str, expected))
+
+
+def test_lines_of_one_file_are_not_shuffled_to_find_resent_ones(spark, small_dir):
+    clean = cleaning.clean_transactions(jobs.staging(spark, small_dir), keep=("source_file",))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "SortMergeJoin" not in plan(quality.remove_resent_lines(clean))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

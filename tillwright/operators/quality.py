@@ -136,15 +136,12 @@ def remove_resent_lines(clean: DataFrame) -> DataFrame:
     kept as often as in the file that holds it most often.  All clean
     columns have to be equal, NULL to NULL.
 
-    Nearly all lines stand in one file only.  So a hash per line tells
-    which ones may stand in several, and only those are brought together
-    by their whole content.
+    Nearly all lines occur once.  So only lines that :func:`mark_repeated`
+    marks are brought together by their whole content.
     """
-    lines = freeze(clean.select(*CLEAN_COLUMNS, "source_file", F.xxhash64(*CLEAN_COLUMNS).alias("_hash")))
-    resent = (lines.groupBy("_hash").agg(F.min("source_file").alias("_first"), F.max("source_file").alias("_last"))
-              .where("_first <> _last").select("_hash"))
-    once = lines.join(resent, "_hash", "left_anti").select(*CLEAN_COLUMNS)
-    most = (lines.join(resent, "_hash", "left_semi")
+    lines = mark_repeated(freeze(clean.select(*CLEAN_COLUMNS, "source_file")), CLEAN_COLUMNS)
+    once = lines.where("not repeated").select(*CLEAN_COLUMNS)
+    most = (lines.where("repeated")
             .groupBy(*CLEAN_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
             .groupBy(*CLEAN_COLUMNS).agg(F.max("_n").alias("_n")))
     repeated = most.select(*CLEAN_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
