@@ -146,3 +146,15 @@ def test_lines_of_one_file_are_not_shuffled_to_find_resent_ones(spark, small_dir
         assert "SortMergeJoin" not in plan(quality.remove_resent_lines(clean))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_sales_are_numbered_without_columns_that_follow_from_others(spark, small_dir, monkeypatch):
+    inputs, number_rows = [], star_ops.number_rows
+
+    def watched(df, *args, **kwargs):
+        inputs.append(df.columns)
+        return number_rows(df, *args, **kwargs)
+
+    monkeypatch.setattr(star_ops, "number_rows", watched)
+    star_ops.numbered_sales(jobs.warehouse(spark, small_dir).clean)
+    assert len(inputs) == 1 and not {"line_total", "is_cancellation"} & set(inputs[0])
